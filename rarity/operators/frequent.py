@@ -183,12 +183,18 @@ def frequent_items_report(
     flag.  ``base`` lists the keys (with their parameters) to report on; a method
     that reports nothing for a key keeps one row with null item and flag.
     """
-    gk = _gk(keys)
     counts = item_counts(pre, keys, weighted)
-    truth = true_frequent_items(counts)
     reservoir = reservoir_sample(pre, keys, weighted)
     table = sticky_counts(pre, keys, weighted)
+    return assemble_report(counts, reservoir, table, keys, base)
 
+
+def assemble_report(
+    counts: DataFrame, reservoir: DataFrame, table: DataFrame, keys: Sequence[str], base: DataFrame
+) -> DataFrame:
+    """The report of ``frequent_items_report`` from the three state tables."""
+    gk = _gk(keys)
+    truth = true_frequent_items(counts)
     sizes = (
         counts.groupBy(*gk).agg(F.count("*").alias("s")).withColumn("method", F.lit("exact"))
         .unionByName(reservoir.groupBy(*gk).agg(F.count("*").alias("s")).withColumn("method", F.lit("reservoir")))
@@ -201,9 +207,7 @@ def frequent_items_report(
     )
     labelled = label_estimates(reported, truth, keys)
     n_rep = labelled.groupBy(*gk, "method").agg(F.count("*").alias("n_reported"))
-    grid = base.select(*gk).distinct().crossJoin(
-        F.broadcast(base.sparkSession.createDataFrame([(m,) for m in METHODS], "method string"))
-    )
+    grid = base.select(*gk).distinct().withColumn("method", F.explode(F.array(*[F.lit(m) for m in METHODS])))
     return (
         grid.join(sizes, [*gk, "method"], "left")
         .join(n_rep, [*gk, "method"], "left")

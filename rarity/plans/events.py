@@ -79,3 +79,52 @@ def lineitem_point_multiplicities(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("x", "y")
         .agg(F.count("*").alias("copies"))
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports above.
+EVENT_POINTS_SQL = """
+SELECT event_id, value AS x,
+       date_diff('microsecond', TIMESTAMP '2024-01-01 00:00:00', ts) / 3.6e9 AS y
+FROM events WHERE ts IS NOT NULL AND isfinite(value)
+"""
+
+_EV_CELL = """
+CAST(round(({c} - {c} % (10.0 / (2 * sqrt(2)))) / (10.0 / (2 * sqrt(2)))) AS BIGINT)
+  - CASE WHEN {c} % (10.0 / (2 * sqrt(2))) < 0 THEN 1 ELSE 0 END
+"""
+
+EVENT_OUTLIER_COUNTS_SQL = f"""
+WITH cells AS (
+  SELECT {_EV_CELL.format(c='x')} AS i, {_EV_CELL.format(c='y')} AS j, count(*) AS size
+  FROM ({EVENT_POINTS_SQL}) p GROUP BY ALL
+),
+st AS (
+  SELECT a.i, a.j, a.size,
+         sum(CASE WHEN abs(b.i - a.i) <= 1 AND abs(b.j - a.j) <= 1 THEN b.size ELSE 0 END) AS n3,
+         sum(b.size) AS n7
+  FROM cells a JOIN cells b ON b.i BETWEEN a.i - 3 AND a.i + 3 AND b.j BETWEEN a.j - 3 AND a.j + 3
+  GROUP BY a.i, a.j, a.size
+)
+SELECT sum(size)::BIGINT AS n_points, count(*)::BIGINT AS cells,
+       coalesce(sum(size) FILTER (WHERE n7 <= 5), 0)::BIGINT AS sure_outliers,
+       coalesce(sum(size) FILTER (WHERE n7 > 5 AND n3 <= 5), 0)::BIGINT AS uncertain_points
+FROM st
+"""
+
+EVENT_EXACT_OUTLIERS_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, * FROM ({EVENT_POINTS_SQL}) e),
+b AS (
+  SELECT a.rid, count(*) AS ball FROM p a JOIN p q ON q.x > a.x - 10 AND q.x < a.x + 10
+   AND sqrt((a.x - q.x) * (a.x - q.x) + (a.y - q.y) * (a.y - q.y)) < 10
+  GROUP BY a.rid
+)
+SELECT count(*)::BIGINT AS n_points, count(*) FILTER (WHERE ball <= 5)::BIGINT AS exact_outliers,
+       sum(ball)::BIGINT AS ball_size_sum
+FROM b
+"""
+
+LINEITEM_POINT_MULTIPLICITIES_SQL = """
+SELECT l_quantity::DOUBLE + 0.0 AS x, l_discount::DOUBLE + 0.0 AS y, count(*)::BIGINT AS copies
+FROM lineitem WHERE isfinite(l_quantity::DOUBLE) AND isfinite(l_discount::DOUBLE)
+GROUP BY 1, 2
+"""

@@ -171,3 +171,137 @@ def frequent_items_phi_sweep(spark: SparkSession, base: str) -> DataFrame:
 def frequent_items_bounded(spark: SparkSession, base: str) -> DataFrame:
     """Deterministic one-pass frequent items within the sticky-sampling error bounds."""
     return misra_gries_frequent(_prefix(spark, base), KEYS).select("feed_id", "item", "est_freq")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports above.
+_SPACE = "' ' || chr(9) || chr(13) || chr(10)"
+
+ARRIVALS_SQL = f"""
+SELECT feed_id, seq, min(received_at) AS received_at, count(*) AS copies, min(line) AS line,
+       trim(min(line), {_SPACE}) AS body
+FROM feed_lines GROUP BY feed_id, seq
+"""
+
+CLASSIFIED_SQL = f"""
+SELECT *, CASE WHEN regexp_full_match(body, '[+-]?[0-9]+') THEN TRY_CAST(body AS BIGINT) END AS item,
+       CASE WHEN body = '' THEN 'blank'
+            WHEN regexp_full_match(body, '[+-]?[0-9]+') AND TRY_CAST(body AS BIGINT) IS NULL THEN 'overflow'
+            WHEN NOT regexp_full_match(body, '[+-]?[0-9]+') THEN 'syntax' END AS reason
+FROM ({ARRIVALS_SQL}) a
+"""
+
+FEED_LINE_ERRORS_SQL = f"SELECT feed_id, seq, line, reason FROM ({CLASSIFIED_SQL}) c WHERE reason IS NOT NULL"
+
+PARSE_FEED_ITEMS_SQL = f"""
+SELECT feed_id, seq, (row_number() OVER (PARTITION BY feed_id ORDER BY seq) - 1)::BIGINT AS pos, item
+FROM ({CLASSIFIED_SQL}) c WHERE reason IS NULL
+"""
+
+FEED_PREFIX_SQL = f"""
+SELECT feed_id, seq, pos, item FROM (
+  SELECT *, count(*) OVER (PARTITION BY feed_id) AS v FROM ({PARSE_FEED_ITEMS_SQL}) p
+) WHERE pos < floor(v * 4 / 5)
+"""
+
+ITEM_COUNTS_SQL = f"SELECT feed_id, item, count(*)::BIGINT AS freq FROM ({FEED_PREFIX_SQL}) p GROUP BY feed_id, item"
+
+_N_SQL = f"SELECT feed_id, count(*)::BIGINT AS items, floor(count(*) * 4 / 5)::BIGINT AS n FROM ({PARSE_FEED_ITEMS_SQL}) p GROUP BY feed_id"
+
+DISTINCT_ITEM_COUNT_SQL = f"""
+SELECT v.feed_id, v.items, v.n, coalesce(c.d, 0)::BIGINT AS distinct_items
+FROM ({_N_SQL}) v LEFT JOIN (SELECT feed_id, count(*) AS d FROM ({ITEM_COUNTS_SQL}) x GROUP BY feed_id) c USING (feed_id)
+"""
+
+TRUE_FREQUENT_ITEMS_SQL = f"""
+SELECT c.feed_id, c.item, c.freq FROM ({ITEM_COUNTS_SQL}) c JOIN ({_N_SQL}) v USING (feed_id)
+WHERE c.freq >= 0.06::DOUBLE * v.n
+"""
+
+# u(tag, seq): the first 13 hex digits of md5('42:<tag>:<seq>') over 2**52.
+_U = "(('0x' || substr(md5('42:{tag}:' || seq), 1, 13))::BIGINT / 4503599627370496.0::DOUBLE)"
+
+RESERVOIR_SAMPLE_SQL = f"""
+WITH p AS ({FEED_PREFIX_SQL}),
+cand AS (
+  SELECT feed_id, seq, pos, item, pos AS slot FROM p WHERE pos < 17
+  UNION ALL
+  SELECT feed_id, seq, pos, item, floor({_U.format(tag='slot')} * 17)::BIGINT AS slot FROM p
+  WHERE pos >= 17 AND {_U.format(tag='admit')} <= 17.0 / (pos + 1)
+)
+SELECT feed_id, slot::INTEGER AS slot, seq, pos, item FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed_id, slot ORDER BY pos DESC) AS r FROM cand
+) WHERE r = 1
+"""
+
+RESERVOIR_FREQUENT_ITEMS_SQL = f"""
+SELECT feed_id, item, count(*)::INTEGER AS slots FROM ({RESERVOIR_SAMPLE_SQL}) r GROUP BY feed_id, item
+"""
+
+STICKY_COUNTS_SQL = f"""
+WITH p AS ({FEED_PREFIX_SQL}), v AS ({_N_SQL}),
+adm AS (
+  SELECT p.feed_id, p.item, min(p.seq) AS first_seq FROM p JOIN v USING (feed_id)
+  WHERE {_U.format(tag='sticky')} <= (ln(1.0::DOUBLE / (0.1::DOUBLE * 0.06::DOUBLE)) / 0.03::DOUBLE) / v.n
+  GROUP BY p.feed_id, p.item
+)
+SELECT a.feed_id, a.item, a.first_seq, count(*)::BIGINT AS est_freq
+FROM adm a JOIN p ON p.feed_id = a.feed_id AND p.item = a.item AND p.seq >= a.first_seq
+GROUP BY a.feed_id, a.item, a.first_seq
+"""
+
+STICKY_FREQUENT_ITEMS_SQL = f"""
+SELECT s.feed_id, s.item, s.est_freq FROM ({STICKY_COUNTS_SQL}) s JOIN ({_N_SQL}) v USING (feed_id)
+WHERE s.est_freq >= trunc((0.06::DOUBLE - 0.03::DOUBLE) * v.n)
+"""
+
+RESERVOIR_FLAGS_SQL = f"""
+SELECT r.feed_id, r.item, CASE WHEN t.item IS NULL THEN '-' ELSE '+' END AS flag
+FROM ({RESERVOIR_FREQUENT_ITEMS_SQL}) r LEFT JOIN ({TRUE_FREQUENT_ITEMS_SQL}) t USING (feed_id, item)
+"""
+
+STICKY_FLAGS_SQL = f"""
+SELECT s.feed_id, s.item, s.est_freq, CASE WHEN t.item IS NULL THEN '-' ELSE '+' END AS flag
+FROM ({STICKY_FREQUENT_ITEMS_SQL}) s LEFT JOIN ({TRUE_FREQUENT_ITEMS_SQL}) t USING (feed_id, item)
+"""
+
+FREQUENT_ITEMS_PHI_SWEEP_SQL = f"""
+SELECT c.feed_id, p.phi, count(*) FILTER (WHERE c.freq >= p.phi * v.n)::BIGINT AS true_frequent,
+       min(c.freq) FILTER (WHERE c.freq >= p.phi * v.n)::BIGINT AS min_freq
+FROM ({ITEM_COUNTS_SQL}) c JOIN ({_N_SQL}) v USING (feed_id)
+CROSS JOIN (VALUES (0.01::DOUBLE), (0.02::DOUBLE), (0.05::DOUBLE), (0.1::DOUBLE), (0.2::DOUBLE)) p(phi)
+GROUP BY c.feed_id, p.phi
+"""
+
+FEED_QUALITY_SUMMARY_SQL = f"""
+WITH c AS ({CLASSIFIED_SQL}),
+late AS (
+  SELECT feed_id, count(*) AS late_arrivals FROM (
+    SELECT feed_id, received_at,
+           min(received_at) OVER (PARTITION BY feed_id ORDER BY seq DESC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_min
+    FROM c
+  ) WHERE later_min < received_at GROUP BY feed_id
+)
+SELECT feed_id, sum(copies)::BIGINT AS lines, count(*)::BIGINT AS arrivals,
+       (sum(copies) - count(*))::BIGINT AS redelivered,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS malformed,
+       count(item)::BIGINT AS items, count(DISTINCT item)::BIGINT AS distinct_items,
+       coalesce(max(late.late_arrivals), 0)::BIGINT AS late_arrivals
+FROM c LEFT JOIN late USING (feed_id) GROUP BY feed_id
+"""
+
+FEED_LATE_LINES_SQL = f"""
+WITH a AS ({ARRIVALS_SQL}),
+late AS (
+  SELECT feed_id, seq, received_at, later_min FROM (
+    SELECT feed_id, seq, received_at,
+           min(received_at) OVER (PARTITION BY feed_id ORDER BY seq DESC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_min
+    FROM a
+  ) WHERE later_min < received_at
+)
+SELECT l.feed_id, l.seq, l.received_at, count(*)::BIGINT AS overtaken,
+       date_diff('microsecond', l.later_min, l.received_at)::BIGINT AS lag_us
+FROM late l JOIN a b ON b.feed_id = l.feed_id AND b.seq > l.seq AND b.received_at < l.received_at
+GROUP BY l.feed_id, l.seq, l.received_at, l.later_min
+"""

@@ -162,3 +162,120 @@ def sure_outlier_points(spark: SparkSession, base: str) -> DataFrame:
     return grid.point_status(pts, sure, KEYS, D).select(
         "point_id", "set_id", "x", "y", F.col("n7").alias("cell_n7")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# reports above return.  ``VALID_POINTS`` and ``CELLS`` are the shared parts.
+VALID_POINTS_SQL = """
+SELECT point_id, set_id, x, y FROM points WHERE isfinite(x) AND isfinite(y)
+"""
+
+# Cell index: floor of the exact quotient, via the exact remainder.
+_CELL_INDEX = """
+CAST(round(({c} - {c} % (10.0 / (2 * sqrt(2)))) / (10.0 / (2 * sqrt(2)))) AS BIGINT)
+  - CASE WHEN {c} % (10.0 / (2 * sqrt(2))) < 0 THEN 1 ELSE 0 END
+"""
+
+POINT_CELLS_SQL = f"""
+SELECT point_id, set_id, x, y, {_CELL_INDEX.format(c='x')} AS i, {_CELL_INDEX.format(c='y')} AS j
+FROM ({VALID_POINTS_SQL}) v
+"""
+
+CELL_COUNTS_SQL = f"""
+SELECT set_id, i, j, count(*)::BIGINT AS size FROM ({POINT_CELLS_SQL}) c GROUP BY set_id, i, j
+"""
+
+CELL_NEIGHBORHOODS_SQL = f"""
+WITH cells AS ({CELL_COUNTS_SQL})
+SELECT a.set_id, a.i, a.j, a.size,
+       sum(CASE WHEN abs(b.i - a.i) <= 1 AND abs(b.j - a.j) <= 1 THEN b.size ELSE 0 END)::BIGINT AS n3,
+       sum(b.size)::BIGINT AS n7
+FROM cells a JOIN cells b
+  ON a.set_id = b.set_id AND b.i BETWEEN a.i - 3 AND a.i + 3 AND b.j BETWEEN a.j - 3 AND a.j + 3
+GROUP BY a.set_id, a.i, a.j, a.size
+"""
+
+CELL_STATUS_SQL = f"""
+SELECT *, CASE WHEN n7 <= 5 THEN 'sure' WHEN n3 <= 5 THEN 'uncertain' ELSE 'inlier' END AS status
+FROM ({CELL_NEIGHBORHOODS_SQL}) n
+"""
+
+POINT_STATUS_SQL = f"""
+SELECT p.point_id, p.set_id, p.i, p.j, s.status
+FROM ({POINT_CELLS_SQL}) p JOIN ({CELL_STATUS_SQL}) s USING (set_id, i, j)
+"""
+
+APPROX_OUTLIER_COUNTS_SQL = f"""
+SELECT set_id, sum(size)::BIGINT AS n_points, count(*)::BIGINT AS cells,
+       coalesce(sum(CASE WHEN status = 'sure' THEN size END), 0)::BIGINT AS sure_outliers,
+       coalesce(sum(CASE WHEN status = 'uncertain' THEN size END), 0)::BIGINT AS uncertain_points
+FROM ({CELL_STATUS_SQL}) s GROUP BY set_id
+"""
+
+SMALLEST_CELLS_SQL = f"""
+SELECT set_id, rank::INTEGER AS rank, i, j, size FROM (
+  SELECT *, row_number() OVER (PARTITION BY set_id ORDER BY size, i, j) AS rank FROM ({CELL_COUNTS_SQL}) c
+) WHERE rank <= 10
+"""
+
+SURE_OUTLIER_POINTS_SQL = f"""
+SELECT p.point_id, p.set_id, p.x, p.y, s.n7 AS cell_n7
+FROM ({POINT_CELLS_SQL}) p JOIN ({CELL_STATUS_SQL}) s USING (set_id, i, j) WHERE s.status = 'sure'
+"""
+
+BALL_SIZES_SQL = f"""
+WITH v AS ({VALID_POINTS_SQL})
+SELECT a.point_id, a.set_id, a.x, a.y, count(*)::BIGINT AS ball_size
+FROM v a JOIN v b
+  ON a.set_id = b.set_id AND b.x > a.x - 10 AND b.x < a.x + 10
+ AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < 10
+GROUP BY a.point_id, a.set_id, a.x, a.y
+"""
+
+EXACT_OUTLIERS_SQL = f"SELECT * FROM ({BALL_SIZES_SQL}) b WHERE ball_size <= 5"
+
+TOP_OUTLIERS_SQL = f"""
+SELECT set_id, rank::INTEGER AS rank, point_id, x, y, ball_size FROM (
+  SELECT *, row_number() OVER (PARTITION BY set_id ORDER BY ball_size, point_id) AS rank
+  FROM ({EXACT_OUTLIERS_SQL}) e
+) WHERE rank <= 10
+"""
+
+UNCERTAIN_POINT_RESOLUTION_SQL = f"""
+SELECT s.point_id, s.set_id, b.ball_size, b.ball_size <= 5 AS is_outlier
+FROM ({POINT_STATUS_SQL}) s JOIN ({BALL_SIZES_SQL}) b USING (point_id) WHERE s.status = 'uncertain'
+"""
+
+OUTLIER_AGREEMENT_SQL = f"""
+SELECT s.set_id,
+       count(*) FILTER (WHERE status = 'sure')::BIGINT AS sure_outliers,
+       count(*) FILTER (WHERE status = 'uncertain')::BIGINT AS uncertain_points,
+       count(*) FILTER (WHERE status = 'uncertain' AND ball_size <= 5)::BIGINT AS uncertain_outliers,
+       count(*) FILTER (WHERE status = 'uncertain' AND ball_size > 5)::BIGINT AS uncertain_inliers,
+       count(*) FILTER (WHERE ball_size <= 5)::BIGINT AS exact_outliers
+FROM ({POINT_STATUS_SQL}) s JOIN ({BALL_SIZES_SQL}) b USING (point_id) GROUP BY s.set_id
+"""
+
+OUTLIER_SUMMARY_SQL = f"""
+SELECT a.set_id, a.n_points, coalesce(e.exact_outliers, 0)::BIGINT AS exact_outliers, a.sure_outliers,
+       a.uncertain_points
+FROM ({APPROX_OUTLIER_COUNTS_SQL}) a
+LEFT JOIN (SELECT set_id, count(*) AS exact_outliers FROM ({EXACT_OUTLIERS_SQL}) x GROUP BY set_id) e USING (set_id)
+"""
+
+SET_POINT_COUNTS_SQL = """
+SELECT set_id, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE isfinite(x) AND isfinite(y))::BIGINT AS n_points,
+       (count(*) - count(*) FILTER (WHERE isfinite(x) AND isfinite(y)))::BIGINT AS quarantined
+FROM points GROUP BY set_id
+"""
+
+VALIDATE_POINTS_SQL = """
+SELECT point_id, set_id, CASE WHEN x IS NULL OR y IS NULL THEN 'null' ELSE 'non_finite' END AS reason
+FROM points WHERE NOT coalesce(isfinite(x) AND isfinite(y), false)
+"""
+
+POINT_MULTIPLICITIES_SQL = f"""
+SELECT set_id, x + 0.0 AS x, y + 0.0 AS y, count(*)::BIGINT AS copies
+FROM ({VALID_POINTS_SQL}) v GROUP BY set_id, x + 0.0, y + 0.0
+"""

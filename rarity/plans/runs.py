@@ -135,3 +135,62 @@ def frequent_items_run_report(spark: SparkSession, base: str) -> DataFrame:
     runs, items = run_items(spark, base)
     report = fq.frequent_items_report(fq.prefix(items), KEYS, runs)
     return report.select("run_id", "method", "structure_size", "n_reported", "item", "flag")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports above.
+VALIDATE_RUNS_SQL = """
+WITH r AS (SELECT *, lower(trim(program)) AS prog FROM runs),
+c AS (
+  SELECT r.*,
+    CASE WHEN prog IN ('outliers', 'kcenter') THEN set_id IN (SELECT set_id FROM point_sets WHERE origin = 'table')
+         WHEN prog = 'frequent' THEN feed_id IN (SELECT feed_id FROM feeds) END AS target_ok,
+    CASE WHEN prog = 'outliers' THEN coalesce(isfinite(d) AND d > 0 AND m >= 0 AND top_n >= 0 AND n_groups >= 1, false)
+         WHEN prog = 'kcenter' THEN coalesce(m >= 0 AND k >= 1 AND n_groups >= 1, false)
+         ELSE coalesce(n >= 1 AND isfinite(phi) AND isfinite(eps) AND isfinite(delta) AND eps > 0 AND eps < phi
+                       AND phi <= 1 AND delta > 0 AND delta < 1 AND salt IS NOT NULL, false) END AS params_ok
+  FROM r
+)
+SELECT run_id, prog AS program,
+       CASE WHEN prog NOT IN ('outliers', 'kcenter', 'frequent') OR prog IS NULL THEN 'unknown_program'
+            WHEN NOT coalesce(target_ok, false) THEN 'unknown_target'
+            WHEN NOT params_ok THEN 'bad_parameter' END AS reason,
+       reason IS NULL AS valid
+FROM c
+"""
+
+_OUTLIER_RUN_POINTS_SQL = f"""
+SELECT v.run_id, v.d, v.m, v.top_n, p.point_id, p.x, p.y
+FROM ({VALIDATE_RUNS_SQL}) c JOIN runs v USING (run_id)
+JOIN points p ON p.set_id = v.set_id
+WHERE c.valid AND c.program = 'outliers' AND isfinite(p.x) AND isfinite(p.y)
+"""
+
+_RUN_BALLS_SQL = f"""
+WITH v AS ({_OUTLIER_RUN_POINTS_SQL})
+SELECT a.run_id, a.top_n, a.m, a.point_id, a.x, a.y, count(*)::BIGINT AS ball_size
+FROM v a JOIN v b ON a.run_id = b.run_id AND b.x > a.x - a.d AND b.x < a.x + a.d
+ AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < a.d
+GROUP BY a.run_id, a.top_n, a.m, a.point_id, a.x, a.y
+"""
+
+RUN_TOP_OUTLIERS_SQL = f"""
+SELECT run_id, rank::INTEGER AS rank, point_id, x, y, ball_size FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ball_size, point_id) AS rank
+  FROM ({_RUN_BALLS_SQL}) b WHERE ball_size <= m
+) WHERE rank <= top_n
+"""
+
+_RUN_CELL = """
+CAST(round(({c} - {c} % (d / (2 * sqrt(2)))) / (d / (2 * sqrt(2)))) AS BIGINT)
+  - CASE WHEN {c} % (d / (2 * sqrt(2))) < 0 THEN 1 ELSE 0 END
+"""
+
+RUN_SMALLEST_CELLS_SQL = f"""
+WITH cells AS (
+  SELECT run_id, top_n, {_RUN_CELL.format(c='x')} AS i, {_RUN_CELL.format(c='y')} AS j, count(*)::BIGINT AS size
+  FROM ({_OUTLIER_RUN_POINTS_SQL}) p GROUP BY ALL
+)
+SELECT run_id, rank::INTEGER AS rank, i, j, size FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY size, i, j) AS rank FROM cells
+) WHERE rank <= top_n
+"""
