@@ -1,11 +1,12 @@
 """Exact ball sizes and (d, m)-outliers.
 
 ball_size(p) counts the points q of the same key with sqrt(dx*dx + dy*dy) < d,
-p itself included.  A bare distance predicate plans as a nested-loop join, so
-the self-join here is an equi-join on square buckets of side just over d: every
-pair closer than d lies in the same or in adjacent buckets, so each probe looks
-at 9 buckets.  Coincident points are first merged into weighted locations, so
-stacks of copies cost one comparison, not one per pair of copies.
+p itself included.  A bare distance predicate plans as a nested-loop join, and
+an equi-join on buckets compares every pair inside a dense bucket.  Here the
+count is multi-resolution: grid cells wholly inside a point's circle add their
+counts, and only cells that the circle crosses are refined, down to small cells
+whose few locations are compared one by one (see ``location_balls``).
+Coincident points are first merged into weighted locations.
 
 For outliers only points that may have a small ball are probed.  Points of the
 3x3 block of grid cells around a point are all within d, so a point whose block
@@ -17,16 +18,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarity.functions.grid import cell_index
+from rarity.functions.grid import TWO_SQRT2, cell_index, floor_quotient
 from rarity.functions.numeric import normalized_zero
 from rarity.operators.params import param
 
 # Relative widening of the join buckets and shrinking of the pruning cells.
 _SAFETY = 1e-9
-_NEIGHBOUR_BUCKETS = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
 _BLOCK3 = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
 
 
@@ -39,35 +40,101 @@ def locations(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _bucket(c, d):
-    return F.floor(c / (param(d) * F.lit(1.0 + _SAFETY))).cast("long")
-
-
-def location_balls(probe: DataFrame, build: DataFrame, keys: Sequence[str], d) -> DataFrame:
-    """For each probe location (keys, x, y): ball, the total weight of build locations closer than d."""
+# Offsets of the 7x7 block of cells around a point's cell, without the 4 corners
+# (always farther than d).  Everything closer than d lies in this block.
+_BLOCK7 = [(a, b) for a in range(-3, 4) for b in range(-3, 4) if not (abs(a) == 3 and abs(b) == 3)]
+_CHILDREN = [(a, b) for a in (0, 1) for b in (0, 1)]
+# Finest refinement level (cell side d / (2*sqrt(2)) / 2**LEVELS) and the number of
+# locations below which a crossed cell is compared point by point.
+LEVELS = 5
+SMALL_CELL = 48
+# Outlier candidates are few, so their crossed cells may hold more locations
+# before they are split: fewer levels, still a bounded number of pairs per probe.
+CANDIDATE_CELL = 1024
+
+
+def _cells_at(df: DataFrame, side: Column) -> DataFrame:
+    return df.withColumns({"ci": floor_quotient(F.col("x"), side), "cj": floor_quotient(F.col("y"), side)})
+
+
+def location_balls(
+    probe: DataFrame, build: DataFrame, keys: Sequence[str], d, small_cell: int = SMALL_CELL
+) -> DataFrame:
+    """For each probe location (keys, x, y, w): ball, the total weight of build locations closer than d.
+
+    Multi-resolution counting.  Build locations are counted in grid cells of side
+    d / (2*sqrt(2)) and in each of LEVELS halvings of it (cells nest exactly, as
+    the side halves and the cell index is the exact floor).  A probe classifies
+    the cells of the block around it against its circle: a cell wholly inside
+    adds its count, a cell wholly outside is dropped, and a crossed cell either
+    compares its locations one by one (when it holds at most ``small_cell`` of them
+    or is at the finest level) or splits into its 4 children for the next level.
+    Dense regions therefore cost cells along the circle, not pairs of points.
+    Every level's classified frontier is checkpointed to the shared checkpoint
+    folder, so later levels do not replay earlier ones, and the refinement stops
+    at the first level where no crossed cell needs splitting; the call runs
+    those jobs eagerly.  A relative margin
+    of 1e-9 keeps the classification safe against rounding.
+    """
     dd = param(d)
-    targets = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in _NEIGHBOUR_BUCKETS]))
-    p = probe.select(*keys, "x", "y", _bucket(F.col("x"), dd).alias("bx0"), _bucket(F.col("y"), dd).alias("by0"))
-    p = p.select(
-        *keys, "x", "y", targets.alias("t"), "bx0", "by0"
-    ).select(*keys, "x", "y", (F.col("bx0") + F.col("t.a")).alias("bx"), (F.col("by0") + F.col("t.b")).alias("by"))
-    b = build.select(
-        *keys,
-        _bucket(F.col("x"), dd).alias("bx"),
-        _bucket(F.col("y"), dd).alias("by"),
-        F.col("x").alias("qx"),
-        F.col("y").alias("qy"),
-        F.col("w").alias("qw"),
-    )
-    dx = F.col("x") - F.col("qx")
-    dy = F.col("y") - F.col("qy")
-    close = F.sqrt(dx * dx + dy * dy) < dd
-    return (
-        p.join(b, [*keys, "bx", "by"])
-        .where(close)
-        .groupBy(*keys, "x", "y")
-        .agg(F.sum("qw").alias("ball"))
+    base_side = dd / F.lit(TWO_SQRT2)
+    plain = build.select(*keys, "x", "y", "w")
+
+    start = F.explode(F.array(*[F.struct(F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b")) for a, b in _BLOCK7]))
+    own = _cells_at(probe.select(*keys, "x", "y", F.col("w").alias("pw")), base_side)
+    frontier = own.select(*keys, "x", "y", "pw", F.col("ci").alias("pi"), F.col("cj").alias("pj"), start.alias("o")).select(
+        *keys, "x", "y", "pw", (F.col("pi") + F.col("o.a")).alias("ci"), (F.col("pj") + F.col("o.b")).alias("cj")
     )
+    x, y = F.col("x"), F.col("y")
+    margin = F.lit(_SAFETY) * (dd + F.abs(x) + F.abs(y))
+    inner2 = (dd - margin) * (dd - margin)
+    outer2 = (dd + margin) * (dd + margin)
+    children = F.explode(F.array(*[F.struct(F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b")) for a, b in _CHILDREN]))
+    dx = x - F.col("qx")
+    dy = y - F.col("qy")
+
+    parts = []
+    for level in range(LEVELS + 1):
+        side = base_side * F.lit(0.5**level)
+        cells = _cells_at(plain, side)
+        counts = cells.groupBy(*keys, "ci", "cj").agg(F.sum("w").alias("size"))
+        members = cells.select(*keys, "ci", "cj", F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("qw"))
+        lx, hx = F.col("ci") * side, (F.col("ci") + 1) * side
+        ly, hy = F.col("cj") * side, (F.col("cj") + 1) * side
+        fx = F.greatest(F.abs(x - lx), F.abs(x - hx))
+        fy = F.greatest(F.abs(y - ly), F.abs(y - hy))
+        nx = F.greatest(lx - x, x - hx, F.lit(0.0))
+        ny = F.greatest(ly - y, y - hy, F.lit(0.0))
+        kind = F.when(fx * fx + fy * fy < inner2, F.lit("in")).when(nx * nx + ny * ny >= outer2, F.lit("out")).otherwise(F.lit("ring"))
+        classified = (
+            frontier.withColumn("kind", kind)
+            .where(F.col("kind") != "out")
+            .join(counts, [*keys, "ci", "cj"])
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        seen = classified.checkpoint()
+        classified.unpersist()
+        parts.append(seen.where(F.col("kind") == "in").select(*keys, "x", "y", "pw", F.col("size").alias("_c")))
+        ring = seen.where(F.col("kind") == "ring")
+        leaf = ring if level == LEVELS else ring.where(F.col("size") <= small_cell)
+        parts.append(
+            leaf.select(*keys, "x", "y", "pw", "ci", "cj")
+            .join(members, [*keys, "ci", "cj"])
+            .where(F.sqrt(dx * dx + dy * dy) < dd)
+            .select(*keys, "x", "y", "pw", F.col("qw").alias("_c"))
+        )
+        if level == LEVELS:
+            break
+        split = ring.where(F.col("size") > small_cell)
+        if split.isEmpty():
+            break
+        frontier = split.select(*keys, "x", "y", "pw", "ci", "cj", children.alias("o")).select(
+            *keys, "x", "y", "pw", (F.col("ci") * 2 + F.col("o.a")).alias("ci"), (F.col("cj") * 2 + F.col("o.b")).alias("cj")
+        )
+    total = parts[0]
+    for part in parts[1:]:
+        total = total.unionByName(part)
+    return total.groupBy(*keys, "x", "y", "pw").agg(F.sum("_c").alias("ball")).withColumnRenamed("pw", "w")
 
 
 def ball_sizes(points: DataFrame, keys: Sequence[str], d) -> DataFrame:
@@ -106,5 +173,12 @@ def exact_outliers(points: DataFrame, keys: Sequence[str], d, m) -> DataFrame:
     """Points with ball_size <= m, with their ball_size (all columns of ``points`` kept)."""
     locs = locations(points, keys)
     probe = candidate_locations(locs, keys, d, m)
-    balls = location_balls(probe, locs, keys, d).where(F.col("ball") <= param(m))
+    balls = location_balls(probe, locs, keys, d, CANDIDATE_CELL).where(F.col("ball") <= param(m))
     return _attach(points, balls, keys)
+
+
+def exact_outlier_count(points: DataFrame, keys: Sequence[str], d, m) -> DataFrame:
+    """Per key: exact_outliers, the number of points with ball_size <= m (no per-point join)."""
+    locs = locations(points, keys)
+    balls = location_balls(candidate_locations(locs, keys, d, m), locs, keys, d, CANDIDATE_CELL)
+    return balls.where(F.col("ball") <= param(m)).groupBy(*keys).agg(F.sum("w").alias("exact_outliers"))

@@ -45,7 +45,7 @@ def outlier_frame(points: DataFrame, keys: Sequence[str], d, m) -> tuple[DataFra
         neighbors.locations(located.where(F.col("status") == "uncertain"), keys).select(*keys, "x", "y", "w")
     )
     probe = neighbors.candidate_locations(locs, keys, d, m).unionByName(uncertain).dropDuplicates([*keys, "x", "y"])
-    balls = neighbors.location_balls(probe, locs, keys, d)
+    balls = neighbors.location_balls(probe, locs, keys, d, neighbors.CANDIDATE_CELL)
     keyed = located.withColumns({"_lx": F.when(F.col("x") == 0.0, 0.0).otherwise(F.col("x")),
                                  "_ly": F.when(F.col("y") == 0.0, 0.0).otherwise(F.col("y"))})
     b = balls.select(*keys, F.col("x").alias("_lx"), F.col("y").alias("_ly"), F.col("ball").alias("ball_size"))
@@ -55,11 +55,8 @@ def outlier_frame(points: DataFrame, keys: Sequence[str], d, m) -> tuple[DataFra
 
 def outlier_counts(points: DataFrame, keys: Sequence[str], d, m) -> DataFrame:
     """Per key: n_points, exact_outliers, sure_outliers, uncertain_points, cells."""
-    cells, framed = outlier_frame(points, keys, d, m)
-    approx = grid.approx_outlier_counts(cells, keys)
-    exact = framed.groupBy(*keys).agg(
-        F.count(F.when(F.col("ball_size") <= param(m), 1)).alias("exact_outliers")
-    )
+    approx = grid.approx_outlier_counts(grid.cell_status(points, keys, d, m), keys)
+    exact = neighbors.exact_outlier_count(points, keys, d, m)
     return approx.join(exact, list(keys), "left").withColumn(
         "exact_outliers", F.coalesce(F.col("exact_outliers"), F.lit(0)).cast("long")
     )

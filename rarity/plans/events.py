@@ -38,7 +38,7 @@ def event_outlier_counts(spark: SparkSession, base: str) -> DataFrame:
 def event_exact_outliers(spark: SparkSession, base: str) -> DataFrame:
     """n_points, exact (10, 5)-outliers and the sum of all ball sizes (ordered close pairs)."""
     locs = neighbors.locations(_points(spark, base), KEYS)
-    balls = neighbors.location_balls(locs, locs, KEYS, D).join(locs, [*KEYS, "x", "y"])
+    balls = neighbors.location_balls(locs, locs, KEYS, D)
     return balls.groupBy(*KEYS).agg(
         F.sum("w").alias("n_points"),
         F.coalesce(F.sum(F.when(F.col("ball") <= M, F.col("w"))), F.lit(0)).cast("long").alias("exact_outliers"),
@@ -82,7 +82,7 @@ def lineitem_point_multiplicities(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the reports above.
-EVENT_POINTS_SQL = """
+_EVENT_POINTS_SQL = """
 SELECT event_id, value AS x,
        date_diff('microsecond', TIMESTAMP '2024-01-01 00:00:00', ts) / 3.6e9 AS y
 FROM events WHERE ts IS NOT NULL AND isfinite(value)
@@ -96,7 +96,7 @@ CAST(round(({c} - {c} % (10.0 / (2 * sqrt(2)))) / (10.0 / (2 * sqrt(2)))) AS BIG
 EVENT_OUTLIER_COUNTS_SQL = f"""
 WITH cells AS (
   SELECT {_EV_CELL.format(c='x')} AS i, {_EV_CELL.format(c='y')} AS j, count(*) AS size
-  FROM ({EVENT_POINTS_SQL}) p GROUP BY ALL
+  FROM ({_EVENT_POINTS_SQL}) p GROUP BY ALL
 ),
 st AS (
   SELECT a.i, a.j, a.size,
@@ -112,7 +112,7 @@ FROM st
 """
 
 EVENT_EXACT_OUTLIERS_SQL = f"""
-WITH p AS (SELECT row_number() OVER () AS rid, * FROM ({EVENT_POINTS_SQL}) e),
+WITH p AS (SELECT row_number() OVER () AS rid, * FROM ({_EVENT_POINTS_SQL}) e),
 b AS (
   SELECT a.rid, count(*) AS ball FROM p a JOIN p q ON q.x > a.x - 10 AND q.x < a.x + 10
    AND sqrt((a.x - q.x) * (a.x - q.x) + (a.y - q.y) * (a.y - q.y)) < 10
