@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarity.functions.numeric import squared_distance
+from rarity.operators.joins import join_small
 from rarity.operators.params import param
 
 # Largest group (rows) handed to one Python worker: 3 doubles/longs per row.
@@ -194,8 +195,8 @@ def kcenter_centers(
 def nearest_center(points: DataFrame, centers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds center_rank (least squared distance, ties to the smallest rank) and distance.
 
-    The centers of a key (at most k) travel as one array per key in a broadcast
-    table, so the points are never shuffled.
+    The centers of a key (at most k) travel as one array per key; that table is
+    broadcast after its size is checked, so the points are normally not shuffled.
     """
     arrays = centers.groupBy(*keys).agg(
         F.collect_list(F.struct(F.col("rank"), F.col("x").alias("cx"), F.col("y").alias("cy"))).alias("_cs")
@@ -207,7 +208,7 @@ def nearest_center(points: DataFrame, centers: DataFrame, keys: Sequence[str]) -
         )
     )
     return (
-        points.join(F.broadcast(arrays), list(keys))
+        join_small(points, arrays, keys)
         .withColumn("_best", best)
         .withColumn("center_rank", F.col("_best.r"))
         .withColumn("distance", F.sqrt(F.col("_best.d2")))

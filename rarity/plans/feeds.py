@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rarity.operators import frequent as fq
 from rarity.operators import lateness
+from rarity.operators.joins import join_small
 from rarity.operators.summaries import misra_gries_frequent
 from rarity.plans.common import write_table
 from rarity.session import fresh_path
@@ -78,7 +79,7 @@ def standard_items(spark: SparkSession, base: str, seed=SEED) -> DataFrame:
     items = fsrc.feed_items(_lines(spark, base))
     totals = items.groupBy("feed_id").agg(F.count("*").alias("V"))
     n = F.floor(F.col("V") * 4 / 5).cast("long")
-    sized = items.join(F.broadcast(totals.select("feed_id", n.alias("n"), "V")), KEYS)
+    sized = join_small(items, totals.select("feed_id", n.alias("n"), "V"), KEYS)
     return fq.with_params(sized, phi=PHI, eps=EPS, delta=DELTA, seed=F.lit(seed).cast("long"))
 
 

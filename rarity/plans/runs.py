@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rarity.operators import frequent as fq
 from rarity.operators import grid, kcenter, neighbors
+from rarity.operators.joins import join_small
 from rarity.operators.topk import top_k
 from rarity.plans.clusters import radius_outliers
 from rarity.plans.common import outlier_counts, table_points
@@ -40,7 +41,7 @@ def _runs(spark: SparkSession, base: str, program: str) -> DataFrame:
 
 def _run_points(spark: SparkSession, base: str, runs: DataFrame, params: list[str]) -> DataFrame:
     r = runs.select("run_id", "set_id", *params)
-    return table_points(spark, base).join(F.broadcast(r), "set_id")
+    return join_small(table_points(spark, base), r, ["set_id"])
 
 
 def outlier_run_report(spark: SparkSession, base: str) -> DataFrame:
@@ -127,7 +128,7 @@ def run_items(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
         "run_id", "feed_id", "n", "phi", "eps", "delta", F.col("salt").alias("seed")
     )
     items = fsrc.feed_items(read_table(spark, base, "feed_lines"))
-    return runs, items.join(F.broadcast(runs), "feed_id")
+    return runs, join_small(items, runs, ["feed_id"])
 
 
 def frequent_items_run_report(spark: SparkSession, base: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rarity.operators import frequent as fq
+from rarity.operators.joins import join_small
 from rarity.sources import feeds as fsrc
 from rarity.streaming.storage import write_batch
 
@@ -27,7 +28,7 @@ TABLES = ["counts", "reservoir", "sticky"]
 
 def run_state_tables(lines: DataFrame, runs: DataFrame) -> dict[str, DataFrame]:
     """The three state tables of every run over ``lines`` (batch computation)."""
-    items = fsrc.feed_items(lines).join(F.broadcast(runs), "feed_id")
+    items = join_small(fsrc.feed_items(lines), runs, ["feed_id"])
     pre = fq.prefix(items)
     return {
         "counts": fq.item_counts(pre, KEYS),
