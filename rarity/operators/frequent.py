@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rarity.functions.hashing import seeded_uniform
 from rarity.operators.params import param
+from rarity.session import materialize
 
 PARAMS = ["n", "phi", "eps", "delta", "seed"]
 METHODS = ["exact", "reservoir", "sticky"]
@@ -175,17 +176,23 @@ def label_estimates(estimates: DataFrame, truth: DataFrame, keys: Sequence[str])
 
 
 def frequent_items_report(
-    pre: DataFrame, keys: Sequence[str], base: DataFrame, weighted: bool = False
+    pre: DataFrame, keys: Sequence[str], base: DataFrame | None = None, weighted: bool = False
 ) -> DataFrame:
     """Exact, reservoir and sticky answers side by side.
 
     One row per (key, method, reported item): structure_size, n_reported, item,
-    flag.  ``base`` lists the keys (with their parameters) to report on; a method
-    that reports nothing for a key keeps one row with null item and flag.
+    flag.  ``base`` lists the keys (with their parameters) to report on, by
+    default those of the prefix; a method that reports nothing for a key keeps
+    one row with null item and flag.  The
+    prefix and the three state tables are materialized once (they feed several
+    branches of the report).
     """
-    counts = item_counts(pre, keys, weighted)
-    reservoir = reservoir_sample(pre, keys, weighted)
-    table = sticky_counts(pre, keys, weighted)
+    pre = materialize(pre)
+    if base is None:
+        base = pre
+    counts = materialize(item_counts(pre, keys, weighted))
+    reservoir = materialize(reservoir_sample(pre, keys, weighted))
+    table = materialize(sticky_counts(pre, keys, weighted))
     return assemble_report(counts, reservoir, table, keys, base)
 
 

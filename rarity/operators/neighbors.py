@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rarity.functions.grid import TWO_SQRT2, cell_index, floor_quotient
 from rarity.functions.numeric import normalized_zero
 from rarity.operators.params import param
+from rarity.session import materialize
 
 # Relative widening of the join buckets and shrinking of the pruning cells.
 _SAFETY = 1e-9
@@ -139,7 +140,7 @@ def location_balls(
 
 def ball_sizes(points: DataFrame, keys: Sequence[str], d) -> DataFrame:
     """Every point with its ball_size (all columns of ``points`` kept)."""
-    locs = locations(points, keys)
+    locs = materialize(locations(points, keys))
     balls = location_balls(locs, locs, keys, d)
     return _attach(points, balls, keys)
 
@@ -171,7 +172,7 @@ def candidate_locations(locs: DataFrame, keys: Sequence[str], d, m) -> DataFrame
 
 def exact_outliers(points: DataFrame, keys: Sequence[str], d, m) -> DataFrame:
     """Points with ball_size <= m, with their ball_size (all columns of ``points`` kept)."""
-    locs = locations(points, keys)
+    locs = materialize(locations(points, keys))
     probe = candidate_locations(locs, keys, d, m)
     balls = location_balls(probe, locs, keys, d, CANDIDATE_CELL).where(F.col("ball") <= param(m))
     return _attach(points, balls, keys)
@@ -179,6 +180,6 @@ def exact_outliers(points: DataFrame, keys: Sequence[str], d, m) -> DataFrame:
 
 def exact_outlier_count(points: DataFrame, keys: Sequence[str], d, m) -> DataFrame:
     """Per key: exact_outliers, the number of points with ball_size <= m (no per-point join)."""
-    locs = locations(points, keys)
+    locs = materialize(locations(points, keys))
     balls = location_balls(candidate_locations(locs, keys, d, m), locs, keys, d, CANDIDATE_CELL)
     return balls.where(F.col("ball") <= param(m)).groupBy(*keys).agg(F.sum("w").alias("exact_outliers"))

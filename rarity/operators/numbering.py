@@ -23,13 +23,15 @@ def number_rows(
     block_cols: Mapping[str, Column],
     weight: str | None = None,
     pos_col: str = "pos",
+    total_col: str | None = None,
 ) -> DataFrame:
     """Adds ``pos_col``: the number of rows (or the total ``weight``) before each row.
 
     ``block_cols`` must be monotone in ``order_cols`` (ordering by the block
     columns and then by ``order_cols`` is the same as ordering by ``order_cols``).
     With a weight, a row of weight w stands for w consecutive positions starting
-    at ``pos_col``.
+    at ``pos_col``.  ``total_col`` also adds the total number of rows (or weight)
+    of the partition, taken from the same small table of block totals.
     """
     parts = list(partition_cols)
     blocks = list(block_cols)
@@ -37,8 +39,9 @@ def number_rows(
     size = F.col(weight) if weight else F.lit(1)
     totals = blocked.groupBy(*parts, *blocks).agg(F.sum(size).alias("_blk_rows"))
     before = Window.partitionBy(*parts).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("_blk_rows").over(Window.partitionBy(*parts)).alias(total_col)] if total_col else []
     offsets = totals.select(
-        *parts, *blocks, F.coalesce(F.sum("_blk_rows").over(before), F.lit(0)).alias("_blk_off")
+        *parts, *blocks, F.coalesce(F.sum("_blk_rows").over(before), F.lit(0)).alias("_blk_off"), *extra
     )
     inside = Window.partitionBy(*parts, *blocks).orderBy(*order_cols)
     if weight:

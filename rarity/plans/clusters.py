@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rarity.operators import grid, kcenter
 from rarity.plans.common import M, table_points
+from rarity.session import materialize
 
 KEYS = ["set_id"]
 K = 8
@@ -101,9 +102,9 @@ def radius_outliers(points: DataFrame, keys, k, groups, m, id_col: str, order_co
     side 0 is undefined.  The radius is a per-key column, so every key gets its
     own grid in the same plan.
     """
-    centers = kcenter.kcenter_centers(points, keys, k, groups, id_col, order_cols)
+    centers = materialize(kcenter.kcenter_centers(points, keys, k, groups, id_col, order_cols))
     near = kcenter.nearest_center(points, centers, keys)
-    radius = kcenter.kcenter_radius(near, centers, keys)
+    radius = materialize(kcenter.kcenter_radius(near, centers, keys))
     n_points = points.groupBy(*keys).agg(F.count("*").alias("n_points"))
     at = points.join(radius.where(F.col("radius") > 0).select(*keys, F.col("radius").alias("d")), list(keys))
     cells = grid.cell_status(at, [*keys, "d"], "d", m)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rarity.operators import grid, neighbors
 from rarity.operators.params import param
+from rarity.session import materialize
 from rarity.sources.points import valid_points
 from rarity.sources.tables import read_table
 
@@ -38,9 +39,9 @@ def outlier_frame(points: DataFrame, keys: Sequence[str], d, m) -> tuple[DataFra
     block holds at most m points) and for every uncertain point; it is null
     only for points that are provably inliers.  Both frames are lazy.
     """
-    cells = grid.cell_status(points, keys, d, m)
+    cells = materialize(grid.cell_status(points, keys, d, m))
     located = grid.point_status(points, cells, keys, d)
-    locs = neighbors.locations(points, keys)
+    locs = materialize(neighbors.locations(points, keys))
     uncertain = (
         neighbors.locations(located.where(F.col("status") == "uncertain"), keys).select(*keys, "x", "y", "w")
     )
@@ -56,7 +57,7 @@ def outlier_frame(points: DataFrame, keys: Sequence[str], d, m) -> tuple[DataFra
 def outlier_counts(points: DataFrame, keys: Sequence[str], d, m) -> DataFrame:
     """Per key: n_points, exact_outliers, sure_outliers, uncertain_points, cells."""
     approx = grid.approx_outlier_counts(grid.cell_status(points, keys, d, m), keys)
-    exact = neighbors.exact_outlier_count(points, keys, d, m)
+    exact = neighbors.exact_outlier_count(materialize(points.select(*keys, "x", "y")), keys, d, m)
     return approx.join(exact, list(keys), "left").withColumn(
         "exact_outliers", F.coalesce(F.col("exact_outliers"), F.lit(0)).cast("long")
     )

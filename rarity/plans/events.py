@@ -15,6 +15,7 @@ from rarity.operators import grid, kcenter, neighbors
 from rarity.plans.clusters import radius_outliers
 from rarity.plans.common import M, D
 from rarity.sources.events import event_items, event_points
+from rarity.session import materialize
 from rarity.sources.tables import read_table
 
 KEYS = ["stream"]
@@ -37,7 +38,7 @@ def event_outlier_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def event_exact_outliers(spark: SparkSession, base: str) -> DataFrame:
     """n_points, exact (10, 5)-outliers and the sum of all ball sizes (ordered close pairs)."""
-    locs = neighbors.locations(_points(spark, base), KEYS)
+    locs = materialize(neighbors.locations(_points(spark, base), KEYS))
     balls = neighbors.location_balls(locs, locs, KEYS, D)
     return balls.groupBy(*KEYS).agg(
         F.sum("w").alias("n_points"),
@@ -60,11 +61,10 @@ def event_auto_radius_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 def event_frequent_items_report(spark: SparkSession, base: str) -> DataFrame:
     """Exact, reservoir and sticky frequent value buckets over the first 4/5 of the events."""
-    items = event_items(read_table(spark, base, "events")).withColumn("stream", F.lit(0))
-    total = items.groupBy("stream").agg(F.sum("cnt").alias("V"))
-    sized = items.join(F.broadcast(total.select("stream", F.floor(F.col("V") * 4 / 5).cast("long").alias("n"))), KEYS)
+    items = event_items(read_table(spark, base, "events"), total_col="V").withColumn("stream", F.lit(0))
+    sized = items.withColumn("n", F.floor(F.col("V") * 4 / 5).cast("long"))
     pre = fq.prefix(fq.with_params(sized, phi=PHI, eps=EPS, delta=DELTA, seed=F.lit(SEED).cast("long")), weighted=True)
-    report = fq.frequent_items_report(pre, KEYS, pre, weighted=True)
+    report = fq.frequent_items_report(pre, KEYS, weighted=True)
     return report.select("method", "structure_size", "n_reported", "item", "flag")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from rarity.operators import frequent as fq
 from rarity.operators import lateness
-from rarity.operators.joins import join_small
 from rarity.operators.summaries import misra_gries_frequent
 from rarity.plans.common import write_table
 from rarity.session import fresh_path
@@ -76,10 +75,8 @@ def feed_late_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def standard_items(spark: SparkSession, base: str, seed=SEED) -> DataFrame:
     """Items of every feed with the standard parameters attached (n = floor(4V/5))."""
-    items = fsrc.feed_items(_lines(spark, base))
-    totals = items.groupBy("feed_id").agg(F.count("*").alias("V"))
-    n = F.floor(F.col("V") * 4 / 5).cast("long")
-    sized = join_small(items, totals.select("feed_id", n.alias("n"), "V"), KEYS)
+    items = fsrc.feed_items(_lines(spark, base), total_col="V")
+    sized = items.withColumn("n", F.floor(F.col("V") * 4 / 5).cast("long"))
     return fq.with_params(sized, phi=PHI, eps=EPS, delta=DELTA, seed=F.lit(seed).cast("long"))
 
 
@@ -148,8 +145,7 @@ def sticky_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, base: str) -> DataFrame:
-    pre = _prefix(spark, base)
-    return fq.frequent_items_report(pre, KEYS, pre)
+    return fq.frequent_items_report(_prefix(spark, base), KEYS)
 
 
 def frequent_items_report(spark: SparkSession, base: str) -> DataFrame:

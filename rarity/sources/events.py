@@ -23,7 +23,7 @@ def event_points(events: DataFrame) -> DataFrame:
     )
 
 
-def event_items(events: DataFrame) -> DataFrame:
+def event_items(events: DataFrame, total_col: str | None = None) -> DataFrame:
     """Items in (seq, item) order: seq = event_id, item = floor(value / 10), as weighted rows.
 
     Rows equal in (seq, item) are merged into one row of weight cnt that covers
@@ -42,4 +42,5 @@ def event_items(events: DataFrame) -> DataFrame:
         order_cols=["seq", "item"],
         block_cols={"seq_blk": F.shiftright(F.col("seq"), 16)},
         weight="cnt",
+        total_col=total_col,
     ).drop("stream")

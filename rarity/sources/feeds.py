@@ -49,12 +49,17 @@ def feed_line_errors(lines: DataFrame) -> DataFrame:
     )
 
 
-def feed_items(lines: DataFrame) -> DataFrame:
-    """Items in sender order: feed_id, seq, pos, item (pos dense from 0 per feed)."""
+def feed_items(lines: DataFrame, total_col: str | None = None) -> DataFrame:
+    """Items in sender order: feed_id, seq, pos, item (pos dense from 0 per feed).
+
+    ``total_col`` adds the number of items of the feed to every row.
+    """
     items = classify_arrivals(arrivals(lines)).where(F.col("reason").isNull()).select("feed_id", "seq", "item")
-    return number_rows(
+    numbered = number_rows(
         items,
         partition_cols=["feed_id"],
         order_cols=["seq"],
         block_cols={"seq_blk": F.shiftright(F.col("seq"), SEQ_BLOCK_BITS)},
-    ).select("feed_id", "seq", "pos", "item")
+        total_col=total_col,
+    )
+    return numbered.select("feed_id", "seq", "pos", "item", *([total_col] if total_col else []))
