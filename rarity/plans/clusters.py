@@ -137,3 +137,70 @@ def kcenter_partition_coreset(spark: SparkSession, base: str) -> DataFrame:
     return kcenter.kcenter_radius(near, centers, KEYS).join(groups, KEYS).select(
         "set_id", "groups", "centers", "radius"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names): farthest-first as a
+# recursive query that carries the chosen coordinates of every group in lists.
+_FFT_CTE = """
+{name}_v AS ({points}),
+{name} AS (
+  SELECT {keys}, 1 AS rank, [point_id] AS ids, [x] AS xs, [y] AS ys
+  FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY point_id) AS r FROM {name}_v) WHERE r = 1
+  UNION ALL
+  SELECT {keys}, rank, ids, xs, ys FROM (
+    SELECT {fkeys}, f.rank + 1 AS rank, list_append(f.ids, v.point_id) AS ids,
+           list_append(f.xs, v.x) AS xs, list_append(f.ys, v.y) AS ys,
+           list_min(list_transform(range(1, len(f.xs) + 1),
+                    lambda i: (v.x - f.xs[i]) * (v.x - f.xs[i]) + (v.y - f.ys[i]) * (v.y - f.ys[i]))) AS d2,
+           row_number() OVER (PARTITION BY {fkeys_bare} ORDER BY d2 DESC, v.point_id) AS pick
+    FROM {name} f JOIN {name}_v v ON {join} WHERE f.rank < {k}
+  ) WHERE pick = 1 AND d2 > 0
+),
+{name}_rows AS (
+  SELECT {fkeys}, (r.i)::INTEGER AS rank, f.ids[r.i] AS point_id, f.xs[r.i] AS x, f.ys[r.i] AS y
+  FROM (SELECT * FROM {name} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY rank DESC) = 1) f,
+       range(1, {k} + 1) r(i) WHERE r.i <= len(f.ids)
+)
+"""
+
+
+def _fft_cte(name: str, points: str, keys: list[str], k: int) -> str:
+    return _FFT_CTE.format(
+        name=name,
+        points=points,
+        keys=", ".join(keys),
+        fkeys=", ".join(f"f.{c} AS {c}" for c in keys),
+        fkeys_bare=", ".join(f"f.{c}" for c in keys),
+        join=" AND ".join(f"f.{c} = v.{c}" for c in keys),
+        k=k,
+    )
+
+
+_VALID = "SELECT point_id, set_id, x, y FROM points WHERE isfinite(x) AND isfinite(y)"
+_GROUPED = f"SELECT *, ((point_id % {GROUPS}) + {GROUPS}) % {GROUPS} AS grp FROM ({_VALID}) p"
+
+FARTHEST_FIRST_CENTERS_SQL = (
+    "WITH RECURSIVE " + _fft_cte("ff", _VALID, ["set_id"], K) + "SELECT set_id, rank, point_id, x, y FROM ff_rows"
+)
+
+KCENTER_CORESET_SQL = (
+    "WITH RECURSIVE " + _fft_cte("core", _GROUPED, ["set_id", "grp"], K)
+    + "SELECT set_id, grp::INTEGER AS grp, rank, point_id, x, y FROM core_rows"
+)
+
+_CENTERS_CTE = (
+    "WITH RECURSIVE " + _fft_cte("core", _GROUPED, ["set_id", "grp"], K) + ", "
+    + _fft_cte("cen", "SELECT set_id, point_id, x, y FROM core_rows", ["set_id"], K)
+)
+
+KCENTER_CENTERS_SQL = _CENTERS_CTE + "SELECT set_id, rank, point_id, x, y FROM cen_rows"
+
+KCENTER_RADIUS_SQL = _CENTERS_CTE + f"""
+, near AS (
+  SELECT p.set_id, min((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y)) AS d2
+  FROM ({_VALID}) p JOIN cen_rows c USING (set_id) GROUP BY p.set_id, p.point_id
+)
+SELECT n.set_id, (SELECT count(*) FROM cen_rows c WHERE c.set_id = n.set_id)::INTEGER AS centers,
+       sqrt(max(n.d2)) AS radius
+FROM near n GROUP BY n.set_id
+"""

@@ -302,3 +302,40 @@ SELECT l.feed_id, l.seq, l.received_at, count(*)::BIGINT AS overtaken,
 FROM late l JOIN a b ON b.feed_id = l.feed_id AND b.seq > l.seq AND b.received_at < l.received_at
 GROUP BY l.feed_id, l.seq, l.received_at, l.later_min
 """
+
+FREQUENT_ITEMS_REPORT_SQL = f"""
+WITH truth AS ({TRUE_FREQUENT_ITEMS_SQL}),
+sizes AS (
+  SELECT feed_id, 'exact' AS method, count(*) AS s FROM ({ITEM_COUNTS_SQL}) c GROUP BY feed_id
+  UNION ALL SELECT feed_id, 'reservoir', count(*) FROM ({RESERVOIR_SAMPLE_SQL}) r GROUP BY feed_id
+  UNION ALL SELECT feed_id, 'sticky', count(*) FROM ({STICKY_COUNTS_SQL}) s GROUP BY feed_id
+),
+rep AS (
+  SELECT feed_id, 'exact' AS method, item FROM truth
+  UNION ALL SELECT feed_id, 'reservoir', item FROM ({RESERVOIR_FREQUENT_ITEMS_SQL}) r
+  UNION ALL SELECT feed_id, 'sticky', item FROM ({STICKY_FREQUENT_ITEMS_SQL}) s
+),
+lab AS (
+  SELECT r.feed_id, r.method, r.item, CASE WHEN t.item IS NULL THEN '-' ELSE '+' END AS flag
+  FROM rep r LEFT JOIN truth t ON t.feed_id = r.feed_id AND t.item = r.item
+),
+grid AS (
+  SELECT DISTINCT feed_id, m.method FROM ({FEED_PREFIX_SQL}) p
+  CROSS JOIN (VALUES ('exact'), ('reservoir'), ('sticky')) m(method)
+)
+SELECT g.feed_id, g.method, coalesce(s.s, 0)::BIGINT AS structure_size,
+       (SELECT count(*) FROM lab l2 WHERE l2.feed_id = g.feed_id AND l2.method = g.method)::BIGINT AS n_reported,
+       l.item, l.flag
+FROM grid g LEFT JOIN sizes s USING (feed_id, method) LEFT JOIN lab l USING (feed_id, method)
+"""
+
+ESTIMATE_QUALITY_SQL = f"""
+WITH r AS ({FREQUENT_ITEMS_REPORT_SQL}),
+t AS (SELECT feed_id, count(item) AS true_frequent FROM r WHERE method = 'exact' GROUP BY feed_id)
+SELECT r.feed_id, r.method, max(r.n_reported)::BIGINT AS reported,
+       count(*) FILTER (WHERE flag = '+')::BIGINT AS true_positives,
+       count(*) FILTER (WHERE flag = '-')::BIGINT AS false_positives,
+       (max(t.true_frequent) - count(*) FILTER (WHERE flag = '+'))::BIGINT AS missed,
+       max(t.true_frequent)::BIGINT AS true_frequent
+FROM r JOIN t USING (feed_id) WHERE r.method IN ('reservoir', 'sticky') GROUP BY r.feed_id, r.method
+"""

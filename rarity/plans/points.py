@@ -279,3 +279,50 @@ POINT_MULTIPLICITIES_SQL = f"""
 SELECT set_id, x + 0.0 AS x, y + 0.0 AS y, count(*)::BIGINT AS copies
 FROM ({VALID_POINTS_SQL}) v GROUP BY set_id, x + 0.0, y + 0.0
 """
+
+SET_QUALITY_SUMMARY_SQL = """
+SELECT set_id, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE isfinite(x) AND isfinite(y))::BIGINT AS valid_points,
+       count(DISTINCT CASE WHEN isfinite(x) AND isfinite(y) THEN (x + 0.0, y + 0.0) END)::BIGINT AS distinct_locations,
+       min(x) FILTER (WHERE isfinite(x) AND isfinite(y)) AS min_x, max(x) FILTER (WHERE isfinite(x) AND isfinite(y)) AS max_x,
+       min(y) FILTER (WHERE isfinite(x) AND isfinite(y)) AS min_y, max(y) FILTER (WHERE isfinite(x) AND isfinite(y)) AS max_y,
+       min(captured_at) AS first_captured, max(captured_at) AS last_captured
+FROM points GROUP BY set_id
+"""
+
+_SWEEP_CELL = """
+CAST(round(({c} - {c} % (d / (2 * sqrt(2)))) / (d / (2 * sqrt(2)))) AS BIGINT)
+  - CASE WHEN {c} % (d / (2 * sqrt(2))) < 0 THEN 1 ELSE 0 END
+"""
+
+OUTLIER_RADIUS_SWEEP_SQL = f"""
+WITH v AS (
+  SELECT p.*, r.d FROM ({VALID_POINTS_SQL}) p
+  CROSS JOIN (VALUES (2.5::DOUBLE), (5.0::DOUBLE), (10.0::DOUBLE), (20.0::DOUBLE), (40.0::DOUBLE)) r(d)
+),
+cells AS (
+  SELECT set_id, d, {_SWEEP_CELL.format(c='x')} AS i, {_SWEEP_CELL.format(c='y')} AS j, count(*) AS size
+  FROM v GROUP BY ALL
+),
+st AS (
+  SELECT a.set_id, a.d, a.size,
+         sum(CASE WHEN abs(b.i - a.i) <= 1 AND abs(b.j - a.j) <= 1 THEN b.size ELSE 0 END) AS n3, sum(b.size) AS n7
+  FROM cells a JOIN cells b ON a.set_id = b.set_id AND a.d = b.d
+   AND b.i BETWEEN a.i - 3 AND a.i + 3 AND b.j BETWEEN a.j - 3 AND a.j + 3
+  GROUP BY a.set_id, a.d, a.i, a.j, a.size
+),
+g AS (
+  SELECT set_id, d, coalesce(sum(size) FILTER (WHERE n7 <= 5), 0)::BIGINT AS sure_outliers,
+         coalesce(sum(size) FILTER (WHERE n7 > 5 AND n3 <= 5), 0)::BIGINT AS uncertain_points
+  FROM st GROUP BY set_id, d
+),
+e AS (
+  SELECT set_id, d, count(*) FILTER (WHERE ball <= 5)::BIGINT AS exact_outliers FROM (
+    SELECT a.set_id, a.d, a.point_id, count(*) AS ball FROM v a JOIN v b
+      ON a.set_id = b.set_id AND a.d = b.d AND b.x > a.x - a.d AND b.x < a.x + a.d
+     AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < a.d
+    GROUP BY a.set_id, a.d, a.point_id
+  ) GROUP BY set_id, d
+)
+SELECT g.set_id, g.d, e.exact_outliers, g.sure_outliers, g.uncertain_points FROM g JOIN e USING (set_id, d)
+"""

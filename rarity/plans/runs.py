@@ -195,3 +195,28 @@ SELECT run_id, rank::INTEGER AS rank, i, j, size FROM (
   SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY size, i, j) AS rank FROM cells
 ) WHERE rank <= top_n
 """
+
+OUTLIER_RUN_REPORT_SQL = f"""
+WITH pts AS ({_OUTLIER_RUN_POINTS_SQL}),
+cells AS (
+  SELECT run_id, m, {_RUN_CELL.format(c='x')} AS i, {_RUN_CELL.format(c='y')} AS j, count(*) AS size
+  FROM pts GROUP BY ALL
+),
+st AS (
+  SELECT a.run_id, a.m, a.size,
+         sum(CASE WHEN abs(b.i - a.i) <= 1 AND abs(b.j - a.j) <= 1 THEN b.size ELSE 0 END) AS n3, sum(b.size) AS n7
+  FROM cells a JOIN cells b ON a.run_id = b.run_id AND b.i BETWEEN a.i - 3 AND a.i + 3 AND b.j BETWEEN a.j - 3 AND a.j + 3
+  GROUP BY a.run_id, a.m, a.i, a.j, a.size
+),
+g AS (
+  SELECT run_id, sum(size) AS n_points, coalesce(sum(size) FILTER (WHERE n7 <= m), 0) AS sure_outliers,
+         coalesce(sum(size) FILTER (WHERE n7 > m AND n3 <= m), 0) AS uncertain_points
+  FROM st GROUP BY run_id
+),
+e AS (SELECT run_id, count(*) FILTER (WHERE ball_size <= m) AS exact_outliers FROM ({_RUN_BALLS_SQL}) b GROUP BY run_id)
+SELECT v.run_id, v.set_id, coalesce(g.n_points, 0)::BIGINT AS n_points, coalesce(e.exact_outliers, 0)::BIGINT AS exact_outliers,
+       coalesce(g.sure_outliers, 0)::BIGINT AS sure_outliers, coalesce(g.uncertain_points, 0)::BIGINT AS uncertain_points
+FROM ({VALIDATE_RUNS_SQL}) c JOIN runs v USING (run_id)
+LEFT JOIN g USING (run_id) LEFT JOIN e USING (run_id)
+WHERE c.valid AND c.program = 'outliers'
+"""
