@@ -204,3 +204,54 @@ SELECT n.set_id, (SELECT count(*) FROM cen_rows c WHERE c.set_id = n.set_id)::IN
        sqrt(max(n.d2)) AS radius
 FROM near n GROUP BY n.set_id
 """
+
+NEAREST_CENTER_SQL = _CENTERS_CTE + f"""
+SELECT point_id, set_id, center_rank, sqrt(d2) AS distance FROM (
+  SELECT p.point_id, p.set_id, c.rank AS center_rank, (p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y) AS d2,
+         row_number() OVER (PARTITION BY p.point_id ORDER BY (p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y), c.rank) AS r
+  FROM ({_VALID}) p JOIN cen_rows c USING (set_id)
+) WHERE r = 1
+"""
+
+CLUSTER_SIZES_SQL = f"""
+WITH n AS ({NEAREST_CENTER_SQL.replace("WITH RECURSIVE", "SELECT * FROM (WITH RECURSIVE", 1)}))
+SELECT n.set_id, n.center_rank, c.point_id, count(*)::BIGINT AS points, max(n.distance) AS max_distance
+FROM n JOIN ({KCENTER_CENTERS_SQL}) c ON c.set_id = n.set_id AND c.rank = n.center_rank
+GROUP BY n.set_id, n.center_rank, c.point_id
+"""
+
+_AUTO_CTE = (
+    "WITH RECURSIVE " + _fft_cte("core", _GROUPED, ["set_id", "grp"], AUTO_K) + ", "
+    + _fft_cte("cen", "SELECT set_id, point_id, x, y FROM core_rows", ["set_id"], AUTO_K)
+)
+
+AUTO_RADIUS_OUTLIERS_SQL = _AUTO_CTE + f"""
+, near AS (
+  SELECT p.set_id, p.point_id, min((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y)) AS d2
+  FROM ({_VALID}) p JOIN cen_rows c USING (set_id) GROUP BY p.set_id, p.point_id
+),
+rad AS (SELECT set_id, count(*) AS n_points, sqrt(max(d2)) AS radius FROM near GROUP BY set_id),
+pts AS (SELECT p.*, r.radius AS d FROM ({_VALID}) p JOIN rad r USING (set_id) WHERE r.radius > 0),
+cells AS (
+  SELECT set_id,
+         CAST(round((x - x % (d / (2 * sqrt(2)))) / (d / (2 * sqrt(2)))) AS BIGINT)
+           - CASE WHEN x % (d / (2 * sqrt(2))) < 0 THEN 1 ELSE 0 END AS i,
+         CAST(round((y - y % (d / (2 * sqrt(2)))) / (d / (2 * sqrt(2)))) AS BIGINT)
+           - CASE WHEN y % (d / (2 * sqrt(2))) < 0 THEN 1 ELSE 0 END AS j,
+         count(*) AS size
+  FROM pts GROUP BY ALL
+),
+st AS (
+  SELECT a.set_id, a.size,
+         sum(CASE WHEN abs(b.i - a.i) <= 1 AND abs(b.j - a.j) <= 1 THEN b.size ELSE 0 END) AS n3, sum(b.size) AS n7
+  FROM cells a JOIN cells b ON a.set_id = b.set_id AND b.i BETWEEN a.i - 3 AND a.i + 3 AND b.j BETWEEN a.j - 3 AND a.j + 3
+  GROUP BY a.set_id, a.i, a.j, a.size
+),
+g AS (
+  SELECT set_id, coalesce(sum(size) FILTER (WHERE n7 <= {AUTO_M}), 0)::BIGINT AS sure_outliers,
+         coalesce(sum(size) FILTER (WHERE n7 > {AUTO_M} AND n3 <= {AUTO_M}), 0)::BIGINT AS uncertain_points
+  FROM st GROUP BY set_id
+)
+SELECT r.set_id, r.n_points::BIGINT AS n_points, r.radius, g.sure_outliers, g.uncertain_points
+FROM rad r LEFT JOIN g USING (set_id)
+"""
