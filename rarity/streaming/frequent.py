@@ -2,30 +2,64 @@
 
 Lines arrive in receipt order, some late (after lines with a larger seq) and
 some twice.  Positions are seq order, so a late line moves every later item of
-its feed by one place: the exact answers cannot be folded batch by batch.
-The job therefore keeps an idempotent log of the raw lines (one folder per
-batch, rewritten identically on replay) and after every batch rebuilds the
-three state tables of every valid run from the log with the batch operators:
-exact counts, reservoir and sticky table.  Malformed arrivals of each batch go
-to a quarantine folder.  Streaming checkpoints make a restart resume at the
-first unfinished batch; duplicates are merged by (feed_id, seq).
+its feed by one place.  The job keeps, per run, the exact item counts, the
+admitted reservoir rows and the sticky table, and updates them from the *tail*
+of each touched feed only:
+
+* the new items of a batch are its arrivals not seen before (a re-delivery is
+  dropped); s* is the smallest new seq of a feed;
+* items before s* keep their positions; their number P0 is the feed's item
+  count so far minus the earlier items at or after s*, which are read from the
+  raw line log with a seq filter that reaches the Parquet scan;
+* the tail (earlier items at or after s*, plus the new ones) is renumbered from
+  P0; a run whose n is at most P0 does not change;
+* counts: previous counts minus the old tail plus the new tail (within n);
+* reservoir: admitted rows before s* are kept, tail rows are admitted again
+  with their new positions, and each slot keeps its largest position;
+* sticky: an item admitted before s* keeps its admission and has its tail
+  occurrences replaced; every other item is decided by the new tail alone (the
+  coin depends only on seq, so no earlier occurrence of it was admitted).
+
+For streams in receipt order the tail is the recent lateness window, so the
+work per batch follows the batch, not the whole stream.  Each batch writes its
+outputs to its own folders and reads the previous batch's state, so a replayed
+batch rewrites the same rows: a restart neither loses nor double counts a line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rarity.functions.hashing import seeded_uniform
 from rarity.operators import frequent as fq
 from rarity.operators.joins import join_small
+from rarity.operators.numbering import number_rows
+from rarity.session import materialize
 from rarity.sources import feeds as fsrc
-from rarity.streaming.storage import write_batch
+from rarity.streaming.storage import batch_path, latest_batch, write_batch
 
 KEYS = ["run_id"]
 TABLES = ["counts", "reservoir", "sticky"]
 
 
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind, True) for name, kind in fields])
+
+
+_L, _D = T.LongType(), T.DoubleType()
+_PARAMS = [("run_id", _L), ("n", _L), ("phi", _D), ("eps", _D), ("delta", _D), ("seed", _L)]
+SCHEMAS = {
+    "counts": _schema(*_PARAMS, ("item", _L), ("freq", _L)),
+    "admitted": _schema(*_PARAMS, ("slot", _L), ("seq", _L), ("pos", _L), ("item", _L)),
+    "sticky": _schema(*_PARAMS, ("item", _L), ("first_seq", _L), ("est_freq", _L)),
+    "seen": _schema(("feed_id", _L), ("items", _L)),
+}
+GK = ["run_id", *fq.PARAMS]
+
+
 def run_state_tables(lines: DataFrame, runs: DataFrame) -> dict[str, DataFrame]:
     """The three state tables of every run over ``lines`` (batch computation)."""
     items = join_small(fsrc.feed_items(lines), runs, ["feed_id"])
@@ -37,13 +71,137 @@ def run_state_tables(lines: DataFrame, runs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _admitted(rows: DataFrame) -> DataFrame:
+    """Reservoir candidates among prefix rows: the first s positions and the admitted later ones."""
+    s = fq.reservoir_slots()
+    sd = s.cast("double")
+    u_admit = seeded_uniform(F.col("seed"), "admit", F.col("seq"))
+    u_slot = seeded_uniform(F.col("seed"), "slot", F.col("seq"))
+    slot = F.when(F.col("pos") < s, F.col("pos")).otherwise(F.floor(u_slot * sd).cast("long"))
+    keep = (F.col("pos") < s) | (u_admit <= sd / (F.col("pos") + 1).cast("double"))
+    return rows.where(keep).select(*GK, slot.alias("slot"), "seq", "pos", "item")
+
+
+def _reservoir(admitted: DataFrame) -> DataFrame:
+    return (
+        admitted.groupBy(*GK, "slot")
+        .agg(F.max_by(F.struct("seq", "pos", "item"), F.col("pos")).alias("r"))
+        .select(*GK, F.col("slot").cast("int").alias("slot"), "r.seq", "r.pos", "r.item")
+    )
+
+
+def _read_state(spark, root: str, name: str, before: int) -> DataFrame:
+    folder = f"{root}/state/{name}"
+    path = latest_batch(spark, folder, before)
+    if path is None:
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def update_state(spark, root: str, batch_id: int, runs: DataFrame) -> None:
+    """Folds the lines of batch ``batch_id`` (already in the log) into the run state."""
+    log = f"{root}/log"
+    this = fsrc.classify_arrivals(fsrc.arrivals(spark.read.parquet(batch_path(log, batch_id)).drop("batch")))
+    lowest = this.agg(F.min("seq")).collect()[0][0]
+    prior_lines = (
+        spark.read.parquet(log).where((F.col("batch").cast("long") < batch_id) & (F.col("seq") >= F.lit(lowest)))
+        if lowest is not None and batch_id > 0
+        else None
+    )
+    if prior_lines is not None:
+        known = prior_lines.select("feed_id", "seq").distinct()
+        fresh = this.join(known, ["feed_id", "seq"], "left_anti")
+    else:
+        fresh = this
+    new_items = materialize(fresh.where(F.col("reason").isNull()).select("feed_id", "seq", "item"))
+    starts = new_items.groupBy("feed_id").agg(F.min("seq").alias("s_star"), F.count("*").alias("k_new"))
+    starts = materialize(starts)
+
+    seen_prev = _read_state(spark, root, "seen", batch_id)
+    seen_new = (
+        seen_prev.join(starts, "feed_id", "full")
+        .select("feed_id", (F.coalesce("items", F.lit(0)) + F.coalesce("k_new", F.lit(0))).alias("items"))
+    )
+
+    if prior_lines is not None:
+        prior = fsrc.classify_arrivals(fsrc.arrivals(prior_lines.drop("batch")))
+        old_tail = (
+            prior.where(F.col("reason").isNull())
+            .join(starts, "feed_id")
+            .where(F.col("seq") >= F.col("s_star"))
+            .select("feed_id", "seq", "item")
+        )
+    else:
+        old_tail = new_items.limit(0)
+    old_tail = materialize(old_tail)
+    old_count = old_tail.groupBy("feed_id").agg(F.count("*").alias("k_old"))
+    base = (
+        starts.join(seen_prev, "feed_id", "left")
+        .join(old_count, "feed_id", "left")
+        .select("feed_id", "s_star", (F.coalesce("items", F.lit(0)) - F.coalesce("k_old", F.lit(0))).alias("p0"))
+    )
+
+    def positioned(items: DataFrame) -> DataFrame:
+        numbered = number_rows(
+            items, ["feed_id"], ["seq"], {"seq_blk": F.shiftright(F.col("seq"), fsrc.SEQ_BLOCK_BITS)}, pos_col="rank"
+        )
+        placed = numbered.join(base, "feed_id").withColumn("pos", F.col("p0") + F.col("rank"))
+        return join_small(placed, runs, ["feed_id"]).where(F.col("pos") < F.col("n"))
+
+    old_pre = positioned(old_tail)
+    new_pre = positioned(old_tail.unionByName(new_items))
+    touched = join_small(base.select("feed_id", "s_star"), runs.select("run_id", "feed_id"), ["feed_id"]).select(
+        "run_id", "s_star"
+    )
+
+    counts_prev = _read_state(spark, root, "counts", batch_id)
+    delta = (
+        new_pre.groupBy(*GK, "item").agg(F.count("*").alias("d"))
+        .unionByName(old_pre.groupBy(*GK, "item").agg((-F.count("*")).alias("d")))
+    )
+    counts = (
+        counts_prev.select(*GK, "item", F.col("freq").alias("d"))
+        .unionByName(delta)
+        .groupBy(*GK, "item")
+        .agg(F.sum("d").cast("long").alias("freq"))
+        .where(F.col("freq") > 0)
+    )
+
+    admitted_prev = _read_state(spark, root, "admitted", batch_id)
+    admitted = (
+        admitted_prev.join(touched, "run_id", "left")
+        .where(F.col("s_star").isNull() | (F.col("seq") < F.col("s_star")))
+        .drop("s_star")
+        .unionByName(_admitted(new_pre))
+    )
+
+    sticky_prev = _read_state(spark, root, "sticky", batch_id).join(touched, "run_id", "left")
+    kept = sticky_prev.where(F.col("s_star").isNull() | (F.col("first_seq") < F.col("s_star"))).drop("s_star")
+    tail_delta = delta.groupBy(*GK, "item").agg(F.sum("d").alias("td"))
+    kept = kept.join(tail_delta, [*GK, "item"], "left").select(
+        *GK, "item", "first_seq", (F.col("est_freq") + F.coalesce("td", F.lit(0))).cast("long").alias("est_freq")
+    )
+    fresh_pre = new_pre.join(kept.select(*GK, "item"), [*GK, "item"], "left_anti")
+    redone = fq.sticky_counts(fresh_pre, KEYS).select(*GK, "item", "first_seq", "est_freq")
+    sticky = kept.unionByName(redone)
+
+    write_batch(seen_new, f"{root}/state/seen", batch_id)
+    write_batch(counts, f"{root}/state/counts", batch_id)
+    admitted_out = f"{root}/state/admitted"
+    write_batch(admitted, admitted_out, batch_id)
+    stored = spark.read.schema(SCHEMAS["admitted"]).parquet(batch_path(admitted_out, batch_id))
+    write_batch(_reservoir(stored), f"{root}/state/reservoir", batch_id)
+    write_batch(sticky, f"{root}/state/sticky", batch_id)
+
+
 def start_frequent_stream(
     lines_stream: DataFrame, runs: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Starts the job; ``runs`` holds run_id, feed_id, n, phi, eps, delta, seed of the valid runs.
 
     Outputs below ``root``: ``log`` (raw lines), ``quarantine`` (malformed
-    arrivals of each batch) and ``state/<table>`` for counts, reservoir, sticky.
+    arrivals of each batch) and ``state/<table>`` for counts, reservoir, sticky
+    (plus the admitted reservoir rows and per-feed item counts it builds on).
     """
     spark = lines_stream.sparkSession
     runs_rows = runs.collect()
@@ -52,10 +210,7 @@ def start_frequent_stream(
     def update(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("feed_id", "seq", "received_at", "line"), f"{root}/log", batch_id)
         write_batch(fsrc.feed_line_errors(batch), f"{root}/quarantine", batch_id)
-        log = spark.read.parquet(f"{root}/log").where(F.col("batch").cast("long") <= F.lit(batch_id))
-        tables = run_state_tables(log.drop("batch"), spark.createDataFrame(runs_rows, runs_schema))
-        for name, df in tables.items():
-            write_batch(df, f"{root}/state/{name}", batch_id)
+        update_state(spark, root, batch_id, spark.createDataFrame(runs_rows, runs_schema))
 
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -101,3 +101,27 @@ def test_frequent_stream_equals_batch_state(spark, tmp_path):
         assert sorted(got.select(*df.columns).collect()) == sorted(df.collect()), name
     quarantined = spark.read.parquet(os.path.join(root, "quarantine")).select("feed_id", "seq").distinct().count()
     assert quarantined == len({(f, s) for f, s, _, line in rows if line == "bad"})
+
+
+def test_frequent_stream_after_restart_with_a_very_late_line(spark, tmp_path):
+    rows = _lines(seed=8)
+    t_last = max(r[2] for r in rows)
+    # Made-up straggler: the smallest seq of feed 1 arrives after every other line.
+    rows = [r for r in rows if not (r[0] == 1 and r[1] == 2)] + [(1, 2, t_last + dt.timedelta(hours=1), "7")]
+    src = str(tmp_path / "lines")
+    chunks = [rows[k * len(rows) // 7:(k + 1) * len(rows) // 7] for k in range(7)]
+    runs = spark.createDataFrame(
+        [(21, 1, 400, 0.06, 0.03, 0.1, 5), (22, 1, 40, 0.2, 0.1, 0.1, 9), (23, 2, 300, 0.05, 0.02, 0.1, 1)],
+        "run_id long, feed_id long, n long, phi double, eps double, delta double, seed long",
+    )
+    root, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for k, chunk in enumerate(chunks[:3]):
+        spark.createDataFrame(chunk, LINE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{k:03d}"))
+    start_frequent_stream(_stream(spark, src, LINE_SCHEMA), runs, root, ckpt).awaitTermination()
+    for k, chunk in enumerate(chunks[3:], start=3):
+        spark.createDataFrame(chunk, LINE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{k:03d}"))
+    start_frequent_stream(_stream(spark, src, LINE_SCHEMA), runs, root, ckpt).awaitTermination()
+    want = run_state_tables(spark.createDataFrame(rows, LINE_SCHEMA), runs)
+    for name, df in want.items():
+        got = read_latest(spark, os.path.join(root, "state", name), df.schema)
+        assert sorted(got.select(*df.columns).collect()) == sorted(df.collect()), name
