@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarity.functions.parsing import FEED_SPACE, is_integer_text, trim_chars
 from rarity.operators.numbering import number_rows
+from rarity.sources.text import parse_item_lines
 
 # Positions are assigned in blocks of 2**16 consecutive seq values.
 SEQ_BLOCK_BITS = 16
@@ -29,15 +29,7 @@ def arrivals(lines: DataFrame) -> DataFrame:
 
 def classify_arrivals(arr: DataFrame) -> DataFrame:
     """Adds item (bigint, null when malformed) and reason ('blank', 'overflow', 'syntax')."""
-    body = trim_chars(F.col("line"), FEED_SPACE)
-    digits = is_integer_text(body)
-    value = F.when(digits, body.try_cast("long"))
-    reason = (
-        F.when(body == "", F.lit("blank"))
-        .when(digits & value.isNull(), F.lit("overflow"))
-        .when(~digits, F.lit("syntax"))
-    )
-    return arr.withColumns({"item": value, "reason": reason})
+    return parse_item_lines(arr, "line")
 
 
 def feed_line_errors(lines: DataFrame) -> DataFrame:
