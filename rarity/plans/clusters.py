@@ -144,28 +144,32 @@ def kcenter_partition_coreset(spark: SparkSession, base: str) -> DataFrame:
 _FFT_CTE = """
 {name}_v AS ({points}),
 {name} AS (
-  SELECT {keys}, 1 AS rank, [point_id] AS ids, [x] AS xs, [y] AS ys
-  FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY point_id) AS r FROM {name}_v) WHERE r = 1
+  SELECT {keys}, 1 AS rank, [{idc}] AS ids, [x] AS xs, [y] AS ys
+  FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS r FROM {name}_v) WHERE r = 1
   UNION ALL
   SELECT {keys}, rank, ids, xs, ys FROM (
-    SELECT {fkeys}, f.rank + 1 AS rank, list_append(f.ids, v.point_id) AS ids,
+    SELECT {fkeys}, f.rank + 1 AS rank, list_append(f.ids, v.{idc}) AS ids,
            list_append(f.xs, v.x) AS xs, list_append(f.ys, v.y) AS ys,
            list_min(list_transform(range(1, len(f.xs) + 1),
                     lambda i: (v.x - f.xs[i]) * (v.x - f.xs[i]) + (v.y - f.ys[i]) * (v.y - f.ys[i]))) AS d2,
-           row_number() OVER (PARTITION BY {fkeys_bare} ORDER BY d2 DESC, v.point_id) AS pick
+           row_number() OVER (PARTITION BY {fkeys_bare} ORDER BY d2 DESC, {vorder}) AS pick
     FROM {name} f JOIN {name}_v v ON {join} WHERE f.rank < {k}
   ) WHERE pick = 1 AND d2 > 0
 ),
 {name}_rows AS (
-  SELECT {fkeys}, (r.i)::INTEGER AS rank, f.ids[r.i] AS point_id, f.xs[r.i] AS x, f.ys[r.i] AS y
+  SELECT {fkeys}, (r.i)::INTEGER AS rank, f.ids[r.i] AS {idc}, f.xs[r.i] AS x, f.ys[r.i] AS y
   FROM (SELECT * FROM {name} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY rank DESC) = 1) f,
        range(1, {k} + 1) r(i) WHERE r.i <= len(f.ids)
 )
 """
 
 
-def _fft_cte(name: str, points: str, keys: list[str], k: int) -> str:
+def farthest_first_cte(name: str, points: str, keys: list[str], k: int, order: tuple[str, ...] = ("point_id",)) -> str:
+    """CTEs ``<name>_v``, ``<name>`` and ``<name>_rows``: farthest-first per key, ties by ``order``."""
     return _FFT_CTE.format(
+        idc=order[0],
+        order=", ".join(order),
+        vorder=", ".join(f"v.{c}" for c in order),
         name=name,
         points=points,
         keys=", ".join(keys),
@@ -180,17 +184,17 @@ _VALID = "SELECT point_id, set_id, x, y FROM points WHERE isfinite(x) AND isfini
 _GROUPED = f"SELECT *, ((point_id % {GROUPS}) + {GROUPS}) % {GROUPS} AS grp FROM ({_VALID}) p"
 
 FARTHEST_FIRST_CENTERS_SQL = (
-    "WITH RECURSIVE " + _fft_cte("ff", _VALID, ["set_id"], K) + "SELECT set_id, rank, point_id, x, y FROM ff_rows"
+    "WITH RECURSIVE " + farthest_first_cte("ff", _VALID, ["set_id"], K) + "SELECT set_id, rank, point_id, x, y FROM ff_rows"
 )
 
 KCENTER_CORESET_SQL = (
-    "WITH RECURSIVE " + _fft_cte("core", _GROUPED, ["set_id", "grp"], K)
+    "WITH RECURSIVE " + farthest_first_cte("core", _GROUPED, ["set_id", "grp"], K)
     + "SELECT set_id, grp::INTEGER AS grp, rank, point_id, x, y FROM core_rows"
 )
 
 _CENTERS_CTE = (
-    "WITH RECURSIVE " + _fft_cte("core", _GROUPED, ["set_id", "grp"], K) + ", "
-    + _fft_cte("cen", "SELECT set_id, point_id, x, y FROM core_rows", ["set_id"], K)
+    "WITH RECURSIVE " + farthest_first_cte("core", _GROUPED, ["set_id", "grp"], K) + ", "
+    + farthest_first_cte("cen", "SELECT set_id, point_id, x, y FROM core_rows", ["set_id"], K)
 )
 
 KCENTER_CENTERS_SQL = _CENTERS_CTE + "SELECT set_id, rank, point_id, x, y FROM cen_rows"
@@ -221,8 +225,8 @@ GROUP BY n.set_id, n.center_rank, c.point_id
 """
 
 _AUTO_CTE = (
-    "WITH RECURSIVE " + _fft_cte("core", _GROUPED, ["set_id", "grp"], AUTO_K) + ", "
-    + _fft_cte("cen", "SELECT set_id, point_id, x, y FROM core_rows", ["set_id"], AUTO_K)
+    "WITH RECURSIVE " + farthest_first_cte("core", _GROUPED, ["set_id", "grp"], AUTO_K) + ", "
+    + farthest_first_cte("cen", "SELECT set_id, point_id, x, y FROM core_rows", ["set_id"], AUTO_K)
 )
 
 AUTO_RADIUS_OUTLIERS_SQL = _AUTO_CTE + f"""
@@ -255,3 +259,4 @@ g AS (
 SELECT r.set_id, r.n_points::BIGINT AS n_points, r.radius, g.sure_outliers, g.uncertain_points
 FROM rad r LEFT JOIN g USING (set_id)
 """
+

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rarity.functions.numeric import is_finite, normalized_zero
 from rarity.operators import frequent as fq
 from rarity.operators import grid, kcenter, neighbors
-from rarity.plans.clusters import radius_outliers
+from rarity.plans.clusters import farthest_first_cte, radius_outliers
 from rarity.plans.common import M, D
 from rarity.sources.events import event_items, event_points
 from rarity.session import materialize
@@ -128,3 +128,17 @@ SELECT l_quantity::DOUBLE + 0.0 AS x, l_discount::DOUBLE + 0.0 AS y, count(*)::B
 FROM lineitem WHERE isfinite(l_quantity::DOUBLE) AND isfinite(l_discount::DOUBLE)
 GROUP BY 1, 2
 """
+
+_EVENTS = """
+SELECT 0 AS stream, event_id, value AS x,
+       date_diff('microsecond', TIMESTAMP '2024-01-01 00:00:00', ts) / 3.6e9 AS y
+FROM events WHERE ts IS NOT NULL AND isfinite(value)
+"""
+_EVENTS_GROUPED = f"SELECT *, ((event_id % {GROUPS}) + {GROUPS}) % {GROUPS} AS grp FROM ({_EVENTS}) e"
+_EVENT_ORDER = ("event_id", "x", "y")
+
+EVENT_KCENTER_CENTERS_SQL = (
+    "WITH RECURSIVE " + farthest_first_cte("core", _EVENTS_GROUPED, ["stream", "grp"], K, _EVENT_ORDER) + ", "
+    + farthest_first_cte("cen", "SELECT stream, event_id, x, y FROM core_rows", ["stream"], K, _EVENT_ORDER)
+    + "SELECT rank, event_id, x, y FROM cen_rows"
+)
