@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rarity.operators import kcenter
@@ -64,3 +66,19 @@ def test_groups_follow_ids_not_layout(clouds):
     a = kcenter.kcenter_centers(df, ["set_id"], 5, 4, "point_id").collect()
     b = kcenter.kcenter_centers(df.repartition(13, F.rand(3)), ["set_id"], 5, 4, "point_id").collect()
     assert sorted(a) == sorted(b)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(-3, 3), st.integers(-3, 3)), min_size=1, max_size=40),
+    st.integers(1, 12),
+)
+def test_coincident_points_never_give_two_centers(spark, cells, k):
+    rows = [(i, 1, float(x), float(y)) for i, (x, y) in enumerate(cells)]
+    df = spark.createDataFrame(rows, "point_id long, set_id long, x double, y double")
+    centers = kcenter.farthest_first(df, ["set_id"], k, ["point_id"]).collect()
+    spots = [(r["x"], r["y"]) for r in centers]
+    assert len(spots) == len(set(spots)) == min(k, len(set(cells)))
+    assert [r["point_id"] for r in sorted(centers, key=lambda r: r["rank"])] == brute.farthest_first(
+        [(p, x, y) for p, _, x, y in rows], k
+    )
