@@ -15,15 +15,20 @@ from rarity.llm import exact_dedup, jaccard, packing, privacy, queries, resampli
 from rarity.session import fresh_path
 
 
+def renamed(docs: DataFrame) -> dict[str, str]:
+    """A name for each column that no operator's own columns clash with."""
+    return {column: f"input_{i}" for i, column in enumerate(docs.columns)}
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that look unlike the ones labelled good, by importance resampling."""
     ratio = queries.quality_ratio(spark, docs, folder)
     scored = resampling.with_priority(docs.select("doc_id", "text"), "doc_id", "text", ratio, queries.SEED)
     cut = resampling.priority_cut(scored.select("log_weight", "priority").checkpoint())
-    columns = docs.columns
-    whole = docs.select(F.struct(*columns).alias("row"), "doc_id", "text")
-    kept = resampling.with_priority(whole, "doc_id", "text", ratio, queries.SEED).where(F.col("priority") >= cut)
-    return kept.select(*[F.col("row")[c].alias(c) for c in columns])
+    names = renamed(docs)
+    kept = docs.select(*[F.col(c).alias(n) for c, n in names.items()])
+    kept = resampling.with_priority(kept, names["doc_id"], names["text"], ratio, queries.SEED)
+    return kept.where(F.col("priority") >= cut).select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,11 +48,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces personal data and the words that disclose it by their kind."""
-    found = privacy.with_spans(docs.select(F.struct(*docs.columns).alias("row"), "text"), "text")
-    clean = privacy.redacted(F.col("text"), F.col("spans"))
-    columns = {c: F.col("row")[c] for c in docs.columns} | {"text": clean}
+    names = renamed(docs)
+    found = privacy.with_spans(docs.select(*[F.col(c).alias(n) for c, n in names.items()]), names["text"])
+    found = privacy.computed_once(found, "clean", privacy.redacted(F.col(names["text"]), F.col("spans")))
+    columns = {c: F.col(n) for c, n in names.items()} | {"text": F.col("clean")}
     if "n_chars" in columns:
-        columns["n_chars"] = F.length(clean).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.length("clean").cast(docs.schema["n_chars"].dataType)
     return found.select(*[value.alias(name) for name, value in columns.items()])
 
 

@@ -147,6 +147,15 @@ def _with_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return join_small(texts.select(*others, F.explode(words).alias("term")), terms, ["term"], max_rows=100_000)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that later expressions refer to instead of repeating its computation.
+
+    The optimizer copies a projected expression into each of its uses; it cannot
+    do so with the output of a generator, here one of a single element.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def with_spans(documents: DataFrame, text_col: str) -> DataFrame:
     """Adds ``base``, the personal data in each text, and ``spans``, with the disclosing terms as well.
 
@@ -155,7 +164,7 @@ def with_spans(documents: DataFrame, text_col: str) -> DataFrame:
     """
     shared_dir(documents.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = documents.select(text.alias("text")).withColumn("base", personal_data(F.col("text")))
+    found = computed_once(documents.select(text.alias("text")), "base", personal_data(F.col("text")))
     terms = disclosing_terms(found)
     marked = _with_terms(documents.select(text.alias("text"), F.xxhash64(text).alias("_hash")), terms)
     marked = marked.groupBy("_hash").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("_terms")).checkpoint()
@@ -164,10 +173,8 @@ def with_spans(documents: DataFrame, text_col: str) -> DataFrame:
     none = F.array().cast("array<struct<start:int,rank:int,stop:int,value:string>>")
     extra = F.when(F.col("_terms").isNotNull(), _in_order(matches(text, pattern, "term"))).otherwise(none)
     outside = F.filter("_extra", lambda t: ~F.exists("base", lambda m: (m["start"] < t["stop"]) & (t["start"] < m["stop"])))
-    return (
-        joined.withColumn("base", personal_data(F.col(text_col))).withColumn("_extra", extra)
-        .withColumn("spans", F.array_sort(F.concat("base", outside))).drop("_hash", "_terms", "_extra")
-    )
+    found = computed_once(computed_once(joined, "base", personal_data(F.col(text_col))), "_extra", extra)
+    return computed_once(found, "spans", F.array_sort(F.concat("base", outside))).drop("_hash", "_terms", "_extra")
 
 
 def redacted(text: Column, spans: Column) -> Column:
