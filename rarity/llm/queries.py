@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarity.llm import exact_dedup, jaccard, languages, packing, pieces, privacy, resampling, sharding, vectors
+from rarity.llm import backoff, exact_dedup, jaccard, languages, packing, pieces, privacy, resampling, sharding, vectors
 from rarity.session import shared_dir
 
 SHARDS = 24
@@ -132,3 +132,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *counts, F.sha2(privacy.listed(F.col("base")), 256).alias("base_sha256"),
         privacy.listed(F.col("spans")).alias("spans"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a word model trained on six sevenths of them."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    model = backoff.train(documents.where(~held_out), "doc_id", "text")
+    scores = backoff.score(documents, "doc_id", "text", model).withColumnRenamed("id", "doc_id")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
