@@ -23,7 +23,7 @@ def _halves(n: int) -> tuple[int, int]:
 def _walk_steps(n: int) -> int:
     """How often a value outside 0..n-1 may have to be permuted again."""
     a, b = _halves(n)
-    outside = a * b - n
+    outside = a * b - max(n, 1)
     if outside == 0:
         return 1
     chance = outside / (a * b)
