@@ -83,7 +83,7 @@ def approx_outlier_counts(statuses: DataFrame, keys: Sequence[str]) -> DataFrame
     """Per key: n_points, cells, sure_outliers and uncertain_points (points, not cells)."""
     st = F.col("status")
     return statuses.groupBy(*keys).agg(
-        F.sum("size").alias("n_points"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("n_points"),
         F.count("*").alias("cells"),
         F.coalesce(F.sum(F.when(st == "sure", F.col("size"))), F.lit(0)).alias("sure_outliers"),
         F.coalesce(F.sum(F.when(st == "uncertain", F.col("size"))), F.lit(0)).alias("uncertain_points"),

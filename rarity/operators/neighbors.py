@@ -88,7 +88,8 @@ def location_balls(
     )
     x, y = F.col("x"), F.col("y")
     margin = F.lit(_SAFETY) * (dd + F.abs(x) + F.abs(y))
-    inner2 = (dd - margin) * (dd - margin)
+    # Far from the origin the margin may exceed d; then no cell is surely inside.
+    inner2 = F.greatest(dd - margin, F.lit(0.0)) * F.greatest(dd - margin, F.lit(0.0))
     outer2 = (dd + margin) * (dd + margin)
     children = F.explode(F.array(*[F.struct(F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b")) for a, b in _CHILDREN]))
     dx = x - F.col("qx")

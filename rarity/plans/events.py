@@ -33,18 +33,18 @@ def _points(spark: SparkSession, base: str) -> DataFrame:
 def event_outlier_counts(spark: SparkSession, base: str) -> DataFrame:
     """How many events are surely, or possibly, isolated in (value, time), d = 10, m = 5."""
     cells = grid.cell_status(_points(spark, base), KEYS, D, M)
-    return grid.approx_outlier_counts(cells, KEYS).select("n_points", "cells", "sure_outliers", "uncertain_points")
+    return grid.approx_outlier_counts(cells, []).select("n_points", "cells", "sure_outliers", "uncertain_points")
 
 
 def event_exact_outliers(spark: SparkSession, base: str) -> DataFrame:
     """n_points, exact (10, 5)-outliers and the sum of all ball sizes (ordered close pairs)."""
     locs = materialize(neighbors.locations(_points(spark, base), KEYS))
     balls = neighbors.location_balls(locs, locs, KEYS, D)
-    return balls.groupBy(*KEYS).agg(
-        F.sum("w").alias("n_points"),
+    return balls.agg(
+        F.coalesce(F.sum("w"), F.lit(0)).alias("n_points"),
         F.coalesce(F.sum(F.when(F.col("ball") <= M, F.col("w"))), F.lit(0)).cast("long").alias("exact_outliers"),
-        F.sum(F.col("ball") * F.col("w")).cast("long").alias("ball_size_sum"),
-    ).select("n_points", "exact_outliers", "ball_size_sum")
+        F.coalesce(F.sum(F.col("ball") * F.col("w")), F.lit(0)).cast("long").alias("ball_size_sum"),
+    )
 
 
 def event_kcenter_centers(spark: SparkSession, base: str) -> DataFrame:

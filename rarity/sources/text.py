@@ -38,11 +38,10 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
         pos_col="id",
     )
     parsed = parse_point_lines(numbered)
-    checked = F.when(
-        F.col("reason").isNotNull(),
-        F.raise_error(F.concat(F.lit("malformed point line ("), F.col("reason"), F.lit("): "), F.col("line"))),
-    )
-    return parsed.select("id", F.coalesce(checked.cast("double"), F.col("x")).alias("x"), "y")
+    # A filter, unlike a column, is evaluated whatever the caller selects.
+    message = F.concat(F.lit("malformed point line ("), F.col("reason"), F.lit("): "), F.col("line"))
+    accepted = F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(True)
+    return parsed.where(accepted).select("id", "x", "y")
 
 
 def parse_item_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

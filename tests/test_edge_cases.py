@@ -97,3 +97,26 @@ def test_feed_line_reasons(spark):
     assert got[0] == (7, None) and got[1] == (-3, None) and got[9] == (9223372036854775807, None)
     assert got[2][1] == "blank" and got[10][1] == "overflow"
     assert all(got[i][1] == "syntax" for i in [3, 4, 5, 6, 7, 8, 11])
+
+
+def test_balls_far_from_the_origin(spark):
+    for far in (1e11, 1e12):
+        rows = [(0, far, 0.0), (1, far + 10.5, 0.0), (2, far + 5.0, 0.0), (3, far, 9.5)]
+        got = neighbors.ball_sizes(_pts(spark, rows), ["set_id"], 10.0).collect()
+        assert {r["id"]: r["ball_size"] for r in got} == {0: 3, 1: 2, 2: 3, 3: 2}
+
+
+def test_numbers_end_where_the_line_ends(spark):
+    lines = ["1,2", "1,2\n", "1\u0085,2", "1,2 ", "1\t,2\r"]
+    rows = spark.createDataFrame([(1, "f", i, v) for i, v in enumerate(lines)], "set_id long, file_name string, line_no long, line string")
+    reasons = {r["line_no"]: r["reason"] for r in pf.parse_point_lines(rows).collect()}
+    assert reasons == {0: None, 1: "number", 2: "number", 3: "number", 4: None}
+
+
+def test_event_counts_of_an_empty_table(spark, tmp_path, data_root):
+    from rarity.plans import events
+
+    table = spark.read.parquet(f"{data_root}/sf0.001/events.parquet").limit(0)
+    table.write.parquet(f"{tmp_path}/events.parquet")
+    assert [tuple(r) for r in events.event_outlier_counts(spark, str(tmp_path)).collect()] == [(0, 0, 0, 0)]
+    assert [tuple(r) for r in events.event_exact_outliers(spark, str(tmp_path)).collect()] == [(0, 0, 0)]

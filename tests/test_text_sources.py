@@ -34,3 +34,11 @@ def test_item_lines_from_a_stream(spark, tmp_path):
     assert got["7"] == (7, None) and got[" +12"] == (12, None) and got["-3"] == (-3, None)
     assert got[""] == (None, "blank") and got["x7"] == (None, "syntax")
     assert got["99999999999999999999"] == (None, "overflow")
+
+
+def test_read_points_fails_whichever_columns_are_read(spark, tmp_path):
+    path = tmp_path / "p.txt"
+    path.write_text("1,2\nbad\n")
+    for read in (lambda p: p.count(), lambda p: p.select("id", "y").collect()):
+        with pytest.raises(Exception, match="malformed point line"):
+            read(read_points(spark, str(path)))
