@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarity.llm.blocks import cells, deal_cells
@@ -14,9 +14,11 @@ from rarity.llm.components import connected_components
 from rarity.llm.words import BASE, mix, portions, word_hashes
 from rarity.session import shared_dir
 
-# A cell of the join holds at most two blocks of about so many texts and characters.
+# A cell of the join holds at most two blocks of about so many texts and bytes.
 BLOCK_TEXTS = 2048
-BLOCK_CHARS = 8_000_000
+BLOCK_BYTES = 8_000_000
+# One part in so many is added to a set's parts, and as many of the smallest are left out.
+SPARE_PARTS = 2
 LEAF = 32
 FANOUT = 4
 SIGNATURE_WORDS = 32  # 64-bit words in a token bitmap
@@ -57,9 +59,11 @@ def meeting_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
     """Keys such that two linked texts share at least one, and how many each text has.
 
     Sets of two neighbouring size classes that are similar enough differ in at most
-    d elements.  Dealt into d + 1 parts by hash, they agree in one part entirely,
-    and a part's content is its key.  Unrelated texts rarely agree in a whole part,
-    even if they share a passage.
+    d elements.  Dealt into d + 1 + s parts by hash, they agree in s + 1 parts entirely,
+    and a part's content is its key.  Parts with few elements or none say little, as many
+    unrelated texts agree in them, so each text leaves out its s smallest parts (ties go by
+    key).  The largest part that two texts agree in has s agreed parts below it in both, so
+    neither leaves it out.
     """
     bounds = size_classes(percent, int(sizes.max(initial=0)))
     size_class = np.searchsorted(bounds, sizes)
@@ -67,8 +71,9 @@ def meeting_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
     element = mix(shingles ^ BASE)
     keys, owners = [], []
     for lower in (size_class, size_class - 1):
-        parts = 2 * bounds[np.minimum(lower + 1, len(bounds) - 1)] * (100 - percent) // (100 + percent) + 1
-        parts = np.where((sizes > 0) & (lower > 0), parts, 0)
+        changes = 2 * bounds[np.minimum(lower + 1, len(bounds) - 1)] * (100 - percent) // (100 + percent)
+        spare = changes // SPARE_PARTS
+        parts = np.where((sizes > 0) & (lower > 0), changes + 1 + spare, 0)
         used = parts[owner] > 0
         first = np.cumsum(parts) - parts
         content = np.zeros(parts.sum(), dtype=np.uint64)
@@ -76,33 +81,62 @@ def meeting_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
         np.add.at(content, part, element[used])
         text = np.repeat(np.arange(len(sizes)), parts)
         number = np.arange(len(content)) - first[text]
-        keys.append(mix(content ^ mix((lower[text] * 2**32 + number).astype(np.uint64))))
-        owners.append(text)
+        key = mix(content ^ mix((lower[text] * 2**32 + number).astype(np.uint64)))
+        order = np.lexsort((key, np.bincount(part, minlength=len(content)), text))
+        sent = order[number >= spare[text]]
+        keys.append(key[sent])
+        owners.append(text[sent])
     keys, owners = np.concatenate(keys), np.concatenate(owners)
     return keys[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sizes))
 
 
-def _describe(words: int, percent: int):
-    """Per text: the size and two digests of its n-gram set, and its meeting keys."""
+def _describe(words: int):
+    """Per text: the size and two digests of its n-gram set, and its length in bytes."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, text, ends in portions(batch, 1):
                 shingles, sizes = shingle_sets(text, ends, words)
-                keys, counts = meeting_keys(shingles, sizes, percent)
                 total = np.concatenate((np.zeros((2, 1), dtype=np.uint64),
                                         np.cumsum([mix(shingles), mix(~shingles)], axis=1, dtype=np.uint64)), axis=1)
                 last = np.cumsum(sizes)
                 digests = total[:, last] - total[:, last - sizes]
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), pa.array(sizes), *[pa.array(d.view(np.int64)) for d in digests],
-                    pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32)),
-                                             pa.array(keys.view(np.int64))),
-                ], ["id", "n_shingles", "digest_a", "digest_b", "keys"])
+                    pa.array(np.diff(ends, prepend=0)),
+                ], ["id", "n_shingles", "digest_a", "digest_b", "bytes"])
 
     return describe
 
 
+def _meet(words: int, percent: int):
+    """Each meeting key of a portion of texts once, with the smallest id that has it.
+
+    The portion's other texts with the key are linked to that id at once (``first``,
+    under a key of their own), so a key that very many texts share is sent once a portion.
+    """
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, text, ends in portions(batch, 1):
+                keys, counts = meeting_keys(*shingle_sets(text, ends, words), percent)
+                owner = np.repeat(rows.column(0).to_numpy(), counts)
+                order = np.lexsort((owner, keys))
+                keys, owner = keys[order].view(np.int64), owner[order]
+                new = np.ones(len(keys), dtype=bool)
+                new[1:] = keys[1:] != keys[:-1]
+                smallest = owner[new][np.cumsum(new) - 1]
+                other = owner != smallest
+                links = np.unique(np.stack((owner[other], smallest[other])), axis=1)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate((keys[new], mix(links[0].view(np.uint64)).view(np.int64)))),
+                    pa.array(np.concatenate((owner[new], links[0]))),
+                    pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(links[1])]),
+                ], ["key", "id", "first"])
+
+    return meet
+
+
 class SignatureTree:
     """Texts in leaves of ``LEAF``; every node knows which token bits all and any of its texts have, and their sizes."""
 
@@ -219,33 +253,38 @@ def similar_groups(documents: DataFrame, id_col: str, text_col: str, words: int
     Texts with equal sets are handled as one.  The rest is dealt into neighbourhoods
     by keys that linked texts must share (``meeting_keys``); each neighbourhood is
     joined by signature trees, in blocks of bounded size.  Only texts of
-    neighbourhoods with two or more members are moved.  Null, empty and blank texts
+    neighbourhoods with two or more members are compared.  Null, empty and blank texts
     have no n-grams and link with nothing; rows with the same id count as one
     document; rows without an id link with nothing.
     """
     shared_dir(documents.sparkSession)
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = source.mapInArrow(
-        _describe(words, percent), "id long, n_shingles long, digest_a long, digest_b long, keys array<long>"
+        _describe(words), "id long, n_shingles long, digest_a long, digest_b long, bytes long"
     ).checkpoint()
     full = rows.where("n_shingles > 0 AND id IS NOT NULL")
-    equal = full.groupBy("digest_a", "digest_b", "n_shingles").agg(F.min("id").alias("same_as"))
     # The wrapped key makes both sides shuffle, so that adaptive execution can split a set that many texts have.
     key = F.struct("digest_a", "digest_b", "n_shingles").alias("set")
-    equal = equal.select(key, "same_as")
-    copies = full.select("id", key).join(equal, "set").select("id", "same_as").where("id <> same_as")
-    own = full.select("id", key, "keys").join(equal, "set").where("id = same_as").select("id", F.explode("keys").alias("key"))
-    met = own.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    near = own.select("id", F.struct("key").alias("key")).join(met.select(F.struct("key").alias("key"), "first"), "key")
-    places = connected_components(near.select("id", "first"), "id", "first")
-    texts = source.join(places.select(F.col("node").alias("id"), F.col("component").alias("place")), "id").where("text IS NOT NULL")
-    load = places.join(source.select(F.col("id").alias("node"), F.length("text").alias("chars")), "node")
-    load = load.groupBy(F.col("component").alias("place")).agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("chars") / BLOCK_CHARS), F.lit(1))
-    dealt = deal_cells(texts.join(load.select("place", blocks.alias("blocks")), "place"), F.col("place"), "id", F.col("blocks"))
+    equal = full.groupBy("digest_a", "digest_b", "n_shingles").agg(F.min("id").alias("same_as")).select(key, "same_as")
+    known = full.select("id", "bytes", key).join(equal, "set").select("id", "bytes", "same_as").checkpoint()
+    copies = known.where("id <> same_as").select("id", F.col("same_as").alias("first"))
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = source.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(_meet(words, percent), "key long, id long, first long")
+    near = met.select("id", F.coalesce("first", F.min("id").over(earlier)).alias("first")).where("id <> first")
+    places = connected_components(near.unionByName(copies), "id", "first")
+    # One text of each equal set is compared for all.
+    compared = known.groupBy(F.col("id").alias("node")).agg(
+        F.sum("bytes").alias("bytes"), F.count("*").alias("n"), F.max(F.col("id") == F.col("same_as")).alias("own")
+    ).where("own")
+    members = places.join(compared, "node").select(F.col("node").alias("id"), F.col("component").alias("place"), "n", "bytes")
+    members = members.checkpoint()
+    load = members.groupBy("place").agg(F.count("*").alias("ids"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1))
+    members = members.select("id", "place").join(load.where("ids > 1").select("place", blocks.alias("blocks")), "place")
+    texts = source.where("text IS NOT NULL").join(members, "id")
+    dealt = deal_cells(texts, F.col("place"), "id", F.col("blocks"))
     found = dealt.mapInArrow(_join_cells(words, percent), "id long, first long")
-    links = found.unionByName(copies.withColumnRenamed("same_as", "first"))
-    groups = connected_components(links, "id", "first").withColumnRenamed("node", "id")
+    groups = connected_components(found.unionByName(copies), "id", "first").withColumnRenamed("node", "id")
     return rows.select("id", "n_shingles").join(groups, "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
     )

@@ -77,6 +77,23 @@ def test_jaccard_groups_equal_brute_force(spark, words, percent):
     assert {r.id: (r.n_shingles, r.component) for r in got} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_meeting_key(percent):
+    rng = np.random.default_rng(percent)
+    linked = 0
+    for largest in [8, 30, 300] * 150:
+        a = rng.integers(0, 2**63, rng.integers(1, largest + 1), dtype=np.uint64)
+        changed = rng.random(len(a)) < rng.random() / 5
+        b = np.where(changed, rng.integers(0, 2**63, len(a), dtype=np.uint64), a)[: len(a) - rng.integers(0, 2)]
+        shared, union = len(np.intersect1d(a, b)), len(np.union1d(a, b))
+        if not len(b) or 100 * shared < percent * union:
+            continue
+        linked += 1
+        keys, counts = jaccard.meeting_keys(np.concatenate((a, b)), np.array([len(a), len(b)]), percent)
+        assert np.isin(keys[: counts[0]], keys[counts[0]:]).any()
+    assert linked > 100
+
+
 def test_signature_tree_keeps_every_linked_pair():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**63, 60, dtype=np.uint64)
