@@ -105,46 +105,54 @@ def listed(spans: Column) -> Column:
     ), ",")
 
 
-def disclosing_terms(found: DataFrame, window: int = 60, least_documents: int = 3, disclosure: float = 0.9) -> DataFrame:
+def _words(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
+def disclosing_terms(texts: DataFrame, disclosure: float = 0.9) -> DataFrame:
     """Words that nearly reveal a person's data by themselves, from corpus co-occurrence.
 
-    ``found`` has ``text`` and its ``base`` spans.  The entities are the values of the personal
-    data.  A word within ``window`` characters of an entity discloses
+    ``texts`` has a column ``text``.  The entities are the values of the personal data,
+    however rare.  A word that stands anywhere in a text with an entity discloses
     PMI(entity, word) / IC(entity) of it: 1 if the word occurs only with the entity,
-    0 if it tells nothing.  Words that reach ``disclosure`` with an entity, in at least
-    ``least_documents`` different texts, are returned as ``term`` (lower case).  Texts
-    that occur several times count once.
+    0 if it tells nothing.  Words that reach ``disclosure`` with an entity are returned
+    as ``term`` (lower case).  A value of a single text is thus disclosed by every word
+    that hardly any other text has.  Texts that occur several times count once.
     """
-    texts = found.withColumn("hash", F.xxhash64("text"))
-    total = texts.agg(F.approx_count_distinct("hash", 0.01)).first()[0]
-    spots = texts.where(F.size("base") > 0).select("hash", "text", F.explode("base").alias("m"))
-    # Words cut by the window's edges are left out.
-    before = F.regexp_replace(F.substring("text", F.greatest(F.col("m.start") - window, F.lit(0)) + 1,
-                                          F.least(F.col("m.start"), F.lit(window))), r"^\S+", "")
-    after = F.regexp_replace(F.substring("text", F.col("m.stop") + 1, F.lit(window)), r"\S+$", "")
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat(before, F.lit(" "), after)), F.lit(TERM), F.lit(0)))
-    entities = spots.select("hash", F.concat_ws(":", "m.rank", F.lower("m.value")).alias("entity"), words.alias("words")).checkpoint()
-    common = entities.select("hash", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    common = common.where(F.col("n_entity") >= least_documents)
-    pairs = (
-        entities.join(common, "entity").select("hash", "entity", "n_entity", F.explode("words").alias("term")).distinct()
-        .groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= least_documents).checkpoint()
+    texts = texts.select("text", F.xxhash64("text").alias("hash"))
+    copies = texts.groupBy("hash").agg(F.count("*").alias("copies")).checkpoint()
+    total = float(copies.count())
+    texts = join_small(texts, copies.where("copies > 1"), ["hash"], "left")
+    texts = texts.select("hash", "text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    number = F.round(F.sum("share"))
+
+    values = F.array_distinct(F.transform("base", lambda m: F.xxhash64(m["rank"], F.lower(m["value"]))))
+    personal = (
+        computed_once(texts, "base", personal_data(F.col("text"))).where(F.size("base") > 0)
+        .select("hash", "share", values.alias("entities"), _words(F.col("text")).alias("words")).checkpoint()
     )
-    spread = (
-        _with_terms(texts.select("hash", "text"), pairs.select("term").distinct())
-        .distinct().groupBy("term").agg(F.count("*").alias("n_term"))
+    # Values that stand in the same texts go with the same words, so one of them speaks for all.
+    entities = (
+        personal.select("hash", "share", F.explode("entities").alias("entity")).groupBy("entity")
+        .agg(number.alias("n_entity"), F.sum(F.col("hash").cast("decimal(20,0)")).alias("place"))
+        .groupBy("n_entity", "place").agg(F.min("entity").alias("entity")).select("entity", "n_entity").checkpoint()
+    )
+    pairs = (
+        join_small(personal.select("share", "words", F.explode("entities").alias("entity")), entities, ["entity"])
+        .select("share", "entity", "n_entity", F.explode("words").alias("term"))
+        .groupBy("entity", "n_entity", "term").agg(number.alias("n_both"))
     )
-    shared = F.log(F.lit(float(total)) * F.col("n_both") / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    whole = F.log(F.greatest(F.lit(float(total)), F.col("n_entity") + 1.0) / F.col("n_entity"))
+    spread = texts.select("share", F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(number.alias("n_term"))
+    shared = F.log(F.lit(total) * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
+    whole = F.log(F.greatest(F.lit(total), F.col("n_entity") + 1.0) / F.col("n_entity"))
     return pairs.join(spread, "term").where(shared >= disclosure * whole).select("term").distinct().checkpoint()
 
 
 def _with_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """The given terms that each text contains; the text itself is dropped."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     others = [c for c in texts.columns if c != "text"]
-    return join_small(texts.select(*others, F.explode(words).alias("term")), terms, ["term"], max_rows=100_000)
+    return join_small(texts.select(*others, F.explode(_words(F.col("text"))).alias("term")), terms, ["term"])
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -164,8 +172,7 @@ def with_spans(documents: DataFrame, text_col: str) -> DataFrame:
     """
     shared_dir(documents.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = computed_once(documents.select(text.alias("text")), "base", personal_data(F.col("text")))
-    terms = disclosing_terms(found)
+    terms = disclosing_terms(documents.select(text.alias("text")))
     marked = _with_terms(documents.select(text.alias("text"), F.xxhash64(text).alias("_hash")), terms)
     marked = marked.groupBy("_hash").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("_terms")).checkpoint()
     joined = join_small(documents.withColumn("_hash", F.xxhash64(text)), marked, ["_hash"], "left", max_rows=100_000)

@@ -129,6 +129,16 @@ def test_a_word_that_only_occurs_with_an_entity_is_redacted(spark):
     assert all("email" in got[i] and "term" in got[i] for i in range(6))
 
 
+def test_names_far_from_a_value_of_one_text_are_redacted(spark):
+    # Made-up names, addresses and numbers.
+    rows = [f"Quillon {_text(1, 40)} jo@mail.example", f"+1 (456) 555-2186 {_text(2, 40)}\nVantress", f"{_text(3, 40)} Quorrel"]
+    rows += [rows[0]] * 2 + [_text(i, 40) for i in range(100, 180)]
+    found = privacy.with_spans(spark.createDataFrame(list(enumerate(rows)), "i int, text string"), "text")
+    got = {r.i: r.t for r in found.select("i", privacy.redacted(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert got[0] == got[3] == got[4] == f"[TERM] {_text(1, 40)} [EMAIL]" and got[1] == f"[PHONE] {_text(2, 40)}\n[TERM]"
+    assert all(got[i] == rows[i] for i in (2, *range(5, len(rows))))
+
+
 def test_packing_places_every_token_once(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         spec = file.read()
