@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from rarity.llm.words import BASE, BYTE_VALUES, mix
 
 PORTION_BYTES = 4_000_000
-# Runs without a space are cut after so many bytes, which bounds every lattice.
-CHUNK_BYTES = 40
 SPACE = 32
 FILTER_BITS = 22
 
@@ -55,7 +53,7 @@ class PieceTable:
         hashes = np.array([_hash(texts[i]) for i in used], dtype=np.uint64)
         order = np.argsort(hashes)
         self.keys, self.ids = hashes[order], used[order].astype(np.int32)
-        self.chances = np.exp(scores)
+        self.scores = scores
         self.maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
         self.longest = max(map(len, texts))
@@ -89,9 +87,6 @@ def _chunks(text: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     begin[1:] &= ~space[:-1]
     begin[firsts] = True
     starts = np.flatnonzero(begin)
-    lengths = np.diff(starts, append=len(text))
-    parts = -(-lengths // CHUNK_BYTES)
-    starts = _ranges(np.zeros_like(parts), parts) * CHUNK_BYTES + np.repeat(starts, parts)
     return starts, np.diff(starts, append=len(text))
 
 
@@ -132,7 +127,7 @@ def sample_pieces(texts: list[bytes], seeds: np.ndarray, table: PieceTable) -> t
         return np.zeros(0, dtype=np.int32), np.zeros(len(texts), dtype=np.int64)
     firsts = np.cumsum(sizes) - sizes
     starts, lengths = _chunks(text, firsts[sizes > 0])
-    powers = np.cumprod(np.full(CHUNK_BYTES, BASE, dtype=np.uint64))
+    powers = np.cumprod(np.full(lengths.max(), BASE, dtype=np.uint64))
     place = np.arange(len(text)) - np.repeat(starts, lengths)
     _, sample, kind = np.unique(
         mix(np.add.reduceat(BYTE_VALUES[text] * powers[place], starts)), return_index=True, return_inverse=True
@@ -141,21 +136,28 @@ def sample_pieces(texts: list[bytes], seeds: np.ndarray, table: PieceTable) -> t
     data = text[_ranges(starts[sample], own)]
     start, end, piece = _lattice(data, own, table)
 
-    # Forward: chance[b] is the chance of all ways to reach the end of byte b from its chunk's start.
+    # Forward: chance[b] is the log chance of all ways to reach the end of byte b from its chunk's start;
+    # weight is each edge's share of it.  Logarithms keep chunks of any length in range.
     chunk_start = np.repeat(np.cumsum(own) - own, own)
     chance, weight = np.zeros(len(data)), np.empty(len(start))
     step = end - chunk_start[end - 1]
     by_step = np.argsort(step, kind="stable")
-    for edges in np.split(by_step, np.cumsum(np.bincount(step))[:-1]):
-        if len(edges):
-            before = np.where(start[edges] == chunk_start[end[edges] - 1], 1.0, chance[start[edges] - 1])
-            weight[edges] = before * table.chances[piece[edges]]
-            target = end[edges] - 1
+    bounds = np.concatenate(([0], np.cumsum(np.bincount(step)))).tolist()
+    for low, high in zip(bounds, bounds[1:]):
+        if low < high:
+            edges = by_step[low:high]
+            target, source = end[edges] - 1, start[edges]
+            ways = table.scores[piece[edges]] + np.where(source == chunk_start[target], 0.0, chance[source - 1])
             first = np.flatnonzero(np.diff(target, prepend=-1))
-            chance[target[first]] = np.add.reduceat(weight[edges], first)
+            counts = np.diff(first, append=len(target))
+            best = np.maximum.reduceat(ways, first)
+            ways = np.exp(ways - np.repeat(best, counts))
+            total = np.add.reduceat(ways, first)
+            chance[target[first]] = best + np.log(total)
+            weight[edges] = ways / np.repeat(total, counts)
 
     # Backward: one draw among the edges that end at the current byte.
-    running = np.cumsum(weight / chance[end - 1])
+    running = np.cumsum(weight)
     first_edge = np.searchsorted(end, np.arange(1, len(data) + 2))
     below = np.concatenate(([0.0], running))
     out = np.full(len(text), -1, dtype=np.int32)

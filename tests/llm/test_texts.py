@@ -208,6 +208,18 @@ def test_sampled_pieces_decode_to_the_text(spark):
     assert sorted((r.doc_id or 0, r.pieces) for r in again) == sorted((r.doc_id or 0, r.pieces) for r in rows)
 
 
+def test_pieces_cross_any_place_of_a_long_stretch():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        table = pieces.PieceTable(file.read())
+    stretch = b"internationalisation" * 100
+    ids, counts = pieces.sample_pieces([stretch] * 40, np.arange(40, dtype=np.uint64), table)
+    ends = [set(np.cumsum(table.lengths[part]).tolist()) for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert all(max(e) == len(stretch) + 1 for e in ends)
+    assert not set.intersection(*ends) & set(range(40, len(stretch), 40))
+    ids, _ = pieces.sample_pieces([("日本" * 500).encode()], np.zeros(1, dtype=np.uint64), table)
+    assert not np.isin(ids, list(table.byte_of.values())).any()
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     good = [(i, _text(i, 60)) for i in range(60)]
     junk = [(100 + i, " ".join(w.upper() + "!!" for w in _text(i, 60).split())) for i in range(30)]
