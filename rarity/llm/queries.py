@@ -8,12 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarity.llm import backoff, exact_dedup, jaccard, languages, packing, pieces, privacy, resampling, sharding, vectors
-from rarity.session import shared_dir
+from rarity.llm import (
+    backoff, exact_dedup, jaccard, languages, packing, pieces, prefixes, privacy, resampling, sharding, token_files, vectors,
+    whitening,
+)
+from rarity.session import fresh_path, shared_dir
 
 SHARDS = 24
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+FILE_END_ID = 0
+COMPONENTS = 8
 SEED = 20240601
 
 
@@ -144,3 +149,60 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """What a shared prefix cache would save when conversations reuse the heads of others.
+
+    Each conversation starts with up to three turns of the one that leads its group of twenty ids.
+    """
+    turns = read(spark, folder, "conversations")
+    splices = turns.select(F.col("conv_id").alias("conv")).where("conv IS NOT NULL").distinct().select(
+        "conv", (F.col("conv") - F.col("conv") % 20).alias("base"), (F.crc32(F.col("conv").cast("string")) % 4).alias("head")
+    )
+    nodes = prefixes.prefix_trie(turns, "conv_id", "turn", "role", "text", splices)
+    return nodes.select(
+        F.col("conv").alias("conv_id"), "depth", F.col("parent").alias("parent_conv_id"), F.col("members").alias("n_convs"),
+        F.col("children").alias("n_children"), F.col("leaves").alias("n_leaves"), F.col("saved_words").alias("saved_tokens"),
+        "ends_sha256",
+    )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every document's token ids to compressed files, and says what reading them back gives."""
+    path = fresh_path(spark, "token-files")
+    token_files.write_tokens(
+        read(spark, folder, "documents"), "doc_id", "text", tokenizer_file("byte_bpe_50k.json"), FILE_END_ID, path
+    )
+    return token_files.read_tokens(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings, in steps of 1/1024, along their eight principal components with unit variance.
+
+    Vectors that are null or hold null or non-finite entries are left out, and so are those that differ in
+    length from most others.  ``deviation`` is null where a long cannot hold it.
+    """
+    entries = F.col("embedding").cast("array<double>")
+    finite = F.forall(entries, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    steps = F.transform(entries, lambda c: F.floor(c * 1024).cast("long") + 100_000)
+    path = fresh_path(spark, "vectors")
+    read(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("x")).write.parquet(path)
+    vectors = spark.read.parquet(path)
+    sizes = vectors.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    size = sizes["size"] if sizes else 0
+    vectors = vectors.where(F.size("x") == size)
+    found = whitening.fit_components(vectors, size, COMPONENTS)
+    sums = F.array(*[F.lit(int(s)).cast("long") for s in found.sums]).cast("array<bigint>")
+    away = F.zip_with("x", sums, lambda x, s: (x * found.rows - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(away, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    explained = F.array(*[F.lit(float(v / found.total)) for v in found.variances]).cast("array<double>")
+    rows = whitening.whitened(vectors, found).select(
+        "vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")
+    )
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.rows).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(found.identity_error).alias("identity_error"),
+    )
