@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rarity.llm.words import BASE, BYTE_VALUES, mix
 
-PORTION_BYTES = 4_000_000
+# Texts are handled in portions of about this many bytes.
+PORTION_BYTES = 500_000
 SPACE = 32
 FILTER_BITS = 22
 
@@ -61,6 +62,10 @@ class PieceTable:
         self.bytes = np.frombuffer(b"".join(texts), dtype=np.uint8)
         self.starts = np.cumsum(self.lengths) - self.lengths
 
+    def text(self, ids: np.ndarray) -> str:
+        """The text that piece ids stand for, without the space put before it."""
+        return self.bytes[_ranges(self.starts[ids], self.lengths[ids])][1:].tobytes().decode()
+
 
 def _hash(piece: bytes) -> int:
     value = 0
@@ -183,32 +188,40 @@ def sample_pieces(texts: list[bytes], seeds: np.ndarray, table: PieceTable) -> t
     return out[chosen], counts
 
 
-def encode_sampled(documents: DataFrame, id_col: str, text_col: str, model: bytes, seed: int = 0) -> DataFrame:
+def encode_sampled(documents: DataFrame, id_col: str, text_col: str, model: bytes, seed: int = 0,
+                   decoded_as: str | None = None) -> DataFrame:
     """One sampled segmentation per row: the other columns and ``pieces``, an array of piece ids.
 
     The sample depends on the seed, the row's id and the text alone.  Null and
     empty texts have no pieces; rows with the same id and text get the same
     pieces.  A column already named ``pieces`` is replaced; the text is dropped.
+    An empty table gives no rows.  With ``decoded_as``, a column of that name holds the text that
+    the pieces stand for (empty for null), decoded where they were sampled, so that
+    checking a collection takes one worker and one piece table per core.
     """
-    others = [c for c in documents.columns if c not in (text_col, "pieces")]
+    added = ["pieces", *([decoded_as] if decoded_as else [])]
+    others = [c for c in documents.columns if c not in (text_col, *added)]
     key = F.xxhash64(F.lit(seed), F.col(id_col))
     rows = documents.select(key.alias("_seed"), F.col(text_col).alias("_text"), *others)
-    schema = documents.select(*others).withColumn("pieces", F.lit(None).cast("array<int>")).schema
+    schema = documents.select(*others).withColumn("pieces", F.lit(None).cast("array<int>"))
+    schema = (schema.withColumn(decoded_as, F.lit(None).cast("string")) if decoded_as else schema).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(model)
         for batch in batches:
-            texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
             seeds = batch.column(0).to_numpy().astype(np.uint64)
-            group = np.cumsum([len(t) for t in texts]) // PORTION_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
-            for low, high in zip(cuts, cuts[1:]):
-                if low < high:
-                    ids, counts = sample_pieces(texts[low:high], seeds[low:high], table)
-                    offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-                    pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
-                    kept = batch.slice(low, high - low)
-                    yield pa.RecordBatch.from_arrays([*kept.columns[2:], pieces], [*others, "pieces"])
+            low, texts, size = 0, [], 0
+            for i, text in enumerate(batch.column(1), 1):
+                texts.append(text.as_buffer().to_pybytes() if text.is_valid else b"")
+                size += len(texts[-1])
+                if size >= PORTION_BYTES or i == batch.num_rows:
+                    ids, counts = sample_pieces(texts, seeds[low:i], table)
+                    offsets = np.concatenate(([0], np.cumsum(counts)))
+                    columns = [*batch.slice(low, i - low).columns[2:], pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))]
+                    if decoded_as:
+                        columns.append(pa.array([table.text(ids[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, [*others, *added])
+                    low, texts, size = i, [], 0
 
     return rows.mapInArrow(encode, schema)
 
@@ -220,12 +233,6 @@ def decoded(pieces: Column, model: bytes) -> Column:
     def decode(rows: pd.Series) -> pd.Series:
         table = _table(model)
 
-        def text(ids) -> str | None:
-            if ids is None:
-                return None
-            ids = np.asarray(ids, dtype=np.int64)
-            return table.bytes[_ranges(table.starts[ids], table.lengths[ids])][1:].tobytes().decode()
-
-        return rows.map(text)
+        return rows.map(lambda ids: None if ids is None else table.text(np.asarray(ids, dtype=np.int64)))
 
     return decode(pieces)

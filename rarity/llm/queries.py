@@ -96,10 +96,10 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
         model = file.read()
     text = F.coalesce(F.col("text"), F.lit(""))
     documents = read(spark, folder, "documents").select("doc_id", "text", F.crc32(text).alias("text_crc32"))
-    encoded = pieces.encode_sampled(documents, "doc_id", "text", model, SEED)
+    encoded = pieces.encode_sampled(documents, "doc_id", "text", model, SEED, decoded_as="decoded")
     return encoded.select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
-        (F.crc32(pieces.decoded(F.col("pieces"), model)) == F.col("text_crc32")).alias("lossless"),
+        (F.crc32("decoded") == F.col("text_crc32")).alias("lossless"),
     )
 
 

@@ -14,7 +14,7 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 BYTE_VALUES = np.random.default_rng(20240601).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Texts are handled in portions of about this many bytes.
-PORTION_BYTES = 4_000_000
+PORTION_BYTES = 500_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -32,19 +32,15 @@ def portions(batch: pa.RecordBatch, text_at: int) -> Iterator[tuple[pa.RecordBat
     Yields the rows, the bytes of their texts each followed by a newline, and the
     position where each text ends.  Null texts are empty.
     """
-    sizes = np.array([len(t) for t in (b"" if x is None else x for x in _bytes(batch.column(text_at)))] or [0])
-    groups = np.cumsum(sizes) // PORTION_BYTES
-    starts = [0, *(np.flatnonzero(np.diff(groups)) + 1), batch.num_rows]
-    for start, stop in zip(starts, starts[1:]):
-        rows = batch.slice(start, stop - start)
-        if rows.num_rows:
-            texts = [b"" if x is None else x for x in _bytes(rows.column(text_at))]
+    column, start, texts, size = batch.column(text_at), 0, [], 0
+    for i in range(batch.num_rows):
+        value = column[i]
+        texts.append(value.as_buffer().to_pybytes() if value.is_valid else b"")
+        size += len(texts[-1])
+        if size >= PORTION_BYTES or i == batch.num_rows - 1:
             ends = np.cumsum([len(t) + 1 for t in texts])
-            yield rows, np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8), ends
-
-
-def _bytes(column: pa.Array) -> list:
-    return column.cast(pa.binary()).to_pylist()
+            yield batch.slice(start, len(texts)), np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8), ends
+            start, texts, size = i + 1, [], 0
 
 
 def word_hashes(text: np.ndarray, ends: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
