@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarity.functions.hashing import seeded_uniform
+from rarity.functions.hashing import TWO_POW_52, seeded_uniform
 from rarity.operators.params import param
 from rarity.session import materialize
 
@@ -259,3 +259,59 @@ def phi_sweep(counts: DataFrame, keys: Sequence[str], phis: Sequence[float]) ->
     return swept.groupBy(*gk, "sweep_phi").agg(
         F.count(F.when(hit, 1)).alias("true_frequent"), F.min(F.when(hit, F.col("freq"))).alias("min_freq")
     )
+
+
+def frequent_item_changes(items: DataFrame, keys: Sequence[str], period: str, phi: float) -> DataFrame:
+    """Items that became or stopped being frequent from one period with items to the next.
+
+    An item is frequent in a period when its share of the key's items in it is at
+    least ``phi``.  Returns keys, period, item, change ('entered' or 'left'), freq and
+    total of the period itself (freq 0 when the item does not occur).  Periods without
+    items are passed over: a period is compared with the latest earlier one that has
+    any.  In the first one every frequent item has entered.
+
+    Only the item counts are shuffled; at most 1/phi items per period go further.
+    """
+    slot = [*keys, period]
+    counts = materialize(items.groupBy(*slot, "item").agg(F.count("*").alias("freq")))
+    following = Window.partitionBy(*keys).orderBy(period)
+    periods = counts.groupBy(*slot).agg(F.sum("freq").alias("total")).withColumn("_next", F.lead(period).over(following))
+    held = counts.join(periods, slot).where(F.col("freq").cast("double") >= F.lit(float(phi)) * F.col("total").cast("double"))
+    now = held.select(*slot, "item", F.lit(1).alias("_step"))
+    before = held.where(F.col("_next").isNotNull()).select(*keys, F.col("_next").alias(period), "item", F.lit(-1).alias("_step"))
+    changed = now.unionByName(before).groupBy(*slot, "item").agg(F.sum("_step").alias("_step")).where("_step <> 0")
+    return (
+        changed.join(counts, [*slot, "item"], "left").join(periods.drop("_next"), slot)
+        .select(*slot, "item", F.when(F.col("_step") > 0, "entered").otherwise("left").alias("change"),
+                F.coalesce("freq", F.lit(0)).alias("freq"), "total")
+    )
+
+
+def reservoir_inclusion(pre: DataFrame, keys: Sequence[str], seeds: int) -> DataFrame:
+    """Every prefix position with ``hits``, how many of the seeds 1 to ``seeds`` leave it in the reservoir.
+
+    Returns keys, pos, hits and ``expected``, seeds * min(s, n) / n.  Each row of the prefix tries the
+    coins of all seeds where it lies and passes on only the seeds that admit it, about s * ln(n / s) rows per
+    seed; the last one of each slot is then found with one aggregation.  The coin
+    u <= s / (pos + 1) is compared as text: u is a 13-digit hexadecimal number over 2**52.
+    """
+    gk = _gk(keys)
+    s = reservoir_slots()
+    bound = F.floor(F.least(s / (F.col("pos") + 1), F.lit(1.0)) * F.lit(TWO_POW_52)).cast("long")
+    # '~' sorts after every digit, so digests that start with the bound itself pass as well.
+    limit = F.concat(F.lpad(F.lower(F.hex(bound)), 13, "0"), F.lit("~"))
+    coin = F.concat(F.lit(":admit:"), F.col("seq").cast("string"))
+    every = F.array(*[F.lit(str(seed)) for seed in range(1, seeds + 1)])
+    tried = pre.where(F.col("pos") >= s).withColumns({"_limit": limit, "_coin": coin}).withColumn(
+        "_seed", F.explode(F.filter(every, lambda seed: F.md5(F.concat(seed, F.col("_coin"))) <= F.col("_limit")))
+    )
+    slot = F.floor(seeded_uniform(F.col("_seed"), "slot", F.col("seq")) * s.cast("double")).cast("long")
+    first = pre.where(F.col("pos") < s).withColumn("_seed", F.explode(every)).withColumn("_slot", F.col("pos"))
+    last = (
+        first.select(*gk, "_seed", "_slot", "pos").unionByName(tried.withColumn("_slot", slot).select(*gk, "_seed", "_slot", "pos"))
+        .groupBy(*gk, "_seed", "_slot").agg(F.max("pos").alias("pos"))
+        .groupBy(*gk, "pos").agg(F.count("*").alias("hits"))
+    )
+    return pre.join(last, [*gk, "pos"], "left").select(
+        *keys, "pos", F.coalesce("hits", F.lit(0)).alias("hits"), (F.lit(seeds) * F.least(s, F.col("n")) / F.col("n")).alias("expected")
+    )

@@ -16,13 +16,15 @@ from rarity.operators import frequent as fq
 from rarity.operators import lateness
 from rarity.operators.summaries import misra_gries_frequent
 from rarity.plans.common import write_table
-from rarity.session import fresh_path
+from rarity.session import fresh_path, materialize
 from rarity.sources import feeds as fsrc
 from rarity.sources.tables import read_table
 
 KEYS = ["feed_id"]
 PHI, EPS, DELTA, SEED = 0.06, 0.03, 0.1, 42
 SWEEP_PHI = [0.01, 0.02, 0.05, 0.1, 0.2]
+# Reservoirs drawn to check that every position is as likely as any other.
+CHECK_SEEDS = 1000
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -170,6 +172,18 @@ def frequent_items_bounded(spark: SparkSession, base: str) -> DataFrame:
     return misra_gries_frequent(_prefix(spark, base), KEYS).select("feed_id", "item", "est_freq")
 
 
+def frequent_item_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed and day of receipt: the items that became or stopped being frequent."""
+    arr = fsrc.classify_arrivals(fsrc.arrivals(_lines(spark, base))).where(F.col("reason").isNull())
+    items = arr.select("feed_id", F.to_date("received_at").alias("day"), "item")
+    return fq.frequent_item_changes(items, KEYS, "day", PHI).select("feed_id", "day", "item", "change", "freq", "total")
+
+
+def reservoir_inclusion_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed and prefix position: in how many of 1,000 seeded reservoirs it ends up, and how many to expect."""
+    return fq.reservoir_inclusion(materialize(_prefix(spark, base)), KEYS, CHECK_SEEDS)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the reports above.
 _SPACE = "' ' || chr(9) || chr(13) || chr(10)"
 
@@ -339,3 +353,40 @@ SELECT r.feed_id, r.method, max(r.n_reported)::BIGINT AS reported,
        max(t.true_frequent)::BIGINT AS true_frequent
 FROM r JOIN t USING (feed_id) WHERE r.method IN ('reservoir', 'sticky') GROUP BY r.feed_id, r.method
 """
+
+FREQUENT_ITEM_CHANGES_SQL = f"""
+WITH c AS (
+  SELECT feed_id, received_at::DATE AS day, item, count(*) AS freq FROM ({CLASSIFIED_SQL}) x WHERE reason IS NULL
+  GROUP BY ALL
+),
+d AS (
+  SELECT feed_id, day, sum(freq)::BIGINT AS total, lag(day) OVER (PARTITION BY feed_id ORDER BY day) AS earlier
+  FROM c GROUP BY feed_id, day
+),
+f AS (SELECT c.feed_id, c.day, c.item FROM c JOIN d USING (feed_id, day) WHERE c.freq >= 0.06::DOUBLE * d.total)
+SELECT d.feed_id, d.day, f.item, 'entered' AS change, c.freq::BIGINT AS freq, d.total
+FROM d JOIN f USING (feed_id, day) JOIN c USING (feed_id, day, item)
+WHERE NOT EXISTS (FROM f e WHERE e.feed_id = d.feed_id AND e.day = d.earlier AND e.item = f.item)
+UNION ALL
+SELECT d.feed_id, d.day, e.item, 'left', coalesce(c.freq, 0)::BIGINT, d.total
+FROM d JOIN f e ON e.feed_id = d.feed_id AND e.day = d.earlier
+LEFT JOIN c ON c.feed_id = d.feed_id AND c.day = d.day AND c.item = e.item
+WHERE NOT EXISTS (FROM f WHERE f.feed_id = d.feed_id AND f.day = d.day AND f.item = e.item)
+"""
+
+_SEED_U = "(('0x' || substr(md5(seed || ':{tag}:' || seq), 1, 13))::BIGINT / 4503599627370496.0::DOUBLE)"
+
+RESERVOIR_INCLUSION_CHECK_SQL = f"""
+WITH p AS ({FEED_PREFIX_SQL}), seeds AS (SELECT unnest(range(1, 1001)) AS seed),
+cand AS (
+  SELECT feed_id, seed, pos, pos AS slot FROM p CROSS JOIN seeds WHERE pos < 17
+  UNION ALL
+  SELECT feed_id, seed, pos, floor({_SEED_U.format(tag='slot')} * 17)::BIGINT FROM p CROSS JOIN seeds
+  WHERE pos >= 17 AND {_SEED_U.format(tag='admit')} <= 17.0::DOUBLE / (pos + 1)
+),
+won AS (
+  SELECT feed_id, pos, count(*) AS hits FROM (SELECT feed_id, seed, slot, max(pos) AS pos FROM cand GROUP BY ALL) GROUP BY ALL
+)
+SELECT p.feed_id, p.pos, coalesce(won.hits, 0)::BIGINT AS hits, 1000 * least(17, v.n) / v.n::DOUBLE AS expected
+FROM p JOIN ({_N_SQL}) v USING (feed_id) LEFT JOIN won ON won.feed_id = p.feed_id AND won.pos = p.pos
+"""
