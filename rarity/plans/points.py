@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rarity.functions.numeric import normalized_zero
 from rarity.operators import grid, neighbors
+from rarity.operators.radius import outlier_radii
 from rarity.operators.topk import top_k
 from rarity.plans.common import LIMIT, M, D, outlier_counts, outlier_frame, table_points, write_table
 from rarity.session import fresh_path
@@ -16,6 +17,8 @@ from rarity.sources.tables import read_table
 KEYS = ["set_id"]
 # Radii of the outlier sweep.
 SWEEP_RADII = [2.5, 5.0, 10.0, 20.0, 40.0]
+# One point in so many is to be an outlier.
+OUTLIER_SHARES = [1000, 100, 20]
 
 
 def validate_points(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
@@ -164,6 +167,13 @@ def sure_outlier_points(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def choose_outlier_radius(spark: SparkSession, base: str) -> DataFrame:
+    """Per set: the radius at which one point in 1,000, 100 or 20 is an exact outlier (m = 5)."""
+    return outlier_radii(table_points(spark, base), KEYS, M, OUTLIER_SHARES).select(
+        "set_id", "one_in", "n_points", "target", "d", "outliers"
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # reports above return.  ``VALID_POINTS`` and ``CELLS`` are the shared parts.
 VALID_POINTS_SQL = """
@@ -326,3 +336,20 @@ e AS (
 )
 SELECT g.set_id, g.d, e.exact_outliers, g.sure_outliers, g.uncertain_points FROM g JOIN e USING (set_id, d)
 """
+
+# A point's reach is the distance of its sixth closest point, itself included.
+CHOOSE_OUTLIER_RADIUS_SQL = f"""
+WITH v AS ({VALID_POINTS_SQL}),
+near AS (
+  SELECT a.set_id, a.point_id, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS dist,
+         row_number() OVER (PARTITION BY a.set_id, a.point_id ORDER BY (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS place
+  FROM v a JOIN v b USING (set_id)
+),
+reach AS (SELECT set_id, dist, row_number() OVER (PARTITION BY set_id ORDER BY dist DESC) AS r FROM near WHERE place = 6),
+n AS (SELECT set_id, count(*) AS n_points FROM v GROUP BY set_id),
+t AS (SELECT set_id, n_points, one_in, (n_points + one_in - 1) // one_in AS target FROM n CROSS JOIN (VALUES (1000), (100), (20)) s(one_in)),
+d AS (SELECT t.*, reach.dist AS d FROM t LEFT JOIN reach ON reach.set_id = t.set_id AND reach.r = t.target)
+SELECT set_id, one_in, n_points, target::BIGINT AS target, d,
+       CASE WHEN d IS NULL THEN n_points ELSE (SELECT count(*) FROM reach WHERE reach.set_id = d.set_id AND reach.dist >= d.d) END AS outliers
+FROM d
+"""
