@@ -10,8 +10,8 @@ facts about a cell's 3x3 block keep the work small:
 
 * a point whose block of width-s cells holds at most m points has a reach above s, so
   the first level where enough points do gives a lower bound of the answer;
-* every point with such a reach still has a block of at most m points one level on,
-  so only those points need their exact reach.
+* a point with such a reach has at most m points in a block narrow enough to lie within it,
+  so only the points that do need their exact reach.
 
 For these, the search starts at the ring of cells around them that is sure to hold m+1 points
 and descends: per point, cells farther than m+1 points are known to be drop out, the rest
@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rarity.functions.grid import TWO_SQRT2
 from rarity.operators.joins import join_small
 from rarity.operators.neighbors import locations
 from rarity.operators.numbering import number_rows
@@ -34,8 +35,11 @@ from rarity.session import materialize
 # Levels whose cells are counted in one job while the lower bound is sought, and the finest level.
 LEVELS_AT_ONCE = 3
 FINEST = 24
-# Locations of a cell from which on it is split before points are compared.
-SMALL_CELL = 32
+# Points are compared once a search is left with so many locations on average, and no cell holds more than so many.
+PAIRS = 96
+LARGEST_CELL = 1024
+# Widths between those of two levels that are tried to raise the lower bound.
+BETWEEN = [1.0, 1.4, 2.0, 2.8]
 # Relative allowance for rounding when distances to cells are compared.
 _SAFETY = 1e-9
 _FRAME = ["x0", "y0", "unit"]
@@ -46,10 +50,13 @@ def _offsets(low: int, high: int) -> Column:
     return F.explode(F.array(*pairs))
 
 
-def _celled(rows: DataFrame, level: Column) -> DataFrame:
-    """Adds the cell (ci, cj) of each location at a level."""
-    scale = F.pow(F.lit(4.0), level) / F.col("unit")
-    return rows.withColumns({"ci": F.floor((F.col("x") - F.col("x0")) * scale), "cj": F.floor((F.col("y") - F.col("y0")) * scale)})
+def _width(level: Column) -> Column:
+    return F.col("unit") / F.pow(F.lit(4.0), level)
+
+
+def _celled(rows: DataFrame, width: Column) -> DataFrame:
+    """Adds the cell (ci, cj) of each location in a grid of the given width."""
+    return rows.withColumns({"ci": F.floor((F.col("x") - F.col("x0")) / width), "cj": F.floor((F.col("y") - F.col("y0")) / width)})
 
 
 def _block_sizes(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,7 +78,7 @@ def reaches(probes: DataFrame, locs: DataFrame, keys: Sequence[str], m: int) ->
     """
     me = [*keys, "x", "y"]
     placed = materialize(probes.select(*me, "w", "start", *_FRAME))
-    levels = placed.agg(F.min("start"), F.max("start")).first()
+    *levels, probes = placed.agg(F.min("start"), F.max("start"), F.count("*")).first()
     if levels[0] is None:
         return placed.withColumn("reach", F.lit(None).cast("double"))
     px, py = F.col("x") - F.col("x0"), F.col("y") - F.col("y0")
@@ -79,7 +86,7 @@ def reaches(probes: DataFrame, locs: DataFrame, keys: Sequence[str], m: int) ->
     level = levels[0]
     while True:
         side = F.col("unit") / F.lit(4.0**level)
-        begun = _celled(placed.where(F.col("start") == level), F.lit(level)).select(
+        begun = _celled(placed.where(F.col("start") == level), side).select(
             *me, *_FRAME, F.lit(float("inf")).alias("bound"), "ci", "cj", _offsets(-3, 4).alias("o")
         ).select(*me, *_FRAME, "bound", (F.col("ci") + F.col("o.a")).alias("ci"), (F.col("cj") + F.col("o.b")).alias("cj"))
         frontier = begun if frontier is None else frontier.unionByName(begun)
@@ -87,7 +94,7 @@ def reaches(probes: DataFrame, locs: DataFrame, keys: Sequence[str], m: int) ->
         dx, dy = F.greatest(lx - px, px - lx - side, F.lit(0.0)), F.greatest(ly - py, py - ly - side, F.lit(0.0))
         fx, fy = F.greatest(px - lx, lx + side - px), F.greatest(py - ly, ly + side - py)
         slack = F.lit(_SAFETY) * (F.abs("x") + F.abs("y") + F.col("unit") / F.lit(4.0**level))
-        sized = _celled(locs, F.lit(level)).groupBy(*keys, "ci", "cj").agg(F.sum("w").alias("size"), F.count("*").alias("places"))
+        sized = _celled(locs, side).groupBy(*keys, "ci", "cj").agg(F.sum("w").alias("size"), F.count("*").alias("places"))
         seen = (
             frontier.withColumns({"nearest": F.sqrt(dx * dx + dy * dy), "farthest": F.sqrt(fx * fx + fy * fy) + slack})
             .where(F.col("nearest") <= F.col("bound") + slack).join(sized, [*keys, "ci", "cj"])
@@ -97,14 +104,14 @@ def reaches(probes: DataFrame, locs: DataFrame, keys: Sequence[str], m: int) ->
         full = F.when(F.sum("size").over(by_end) > m, F.col("farthest"))
         seen = seen.withColumn("full", full).withColumn("bound", F.least("bound", F.min("full").over(Window.partitionBy(*me))))
         frontier = materialize(seen.where(F.col("nearest") <= F.col("bound") + slack).select(*me, *_FRAME, "bound", "ci", "cj", "places"))
-        largest = frontier.agg(F.max("places")).first()[0]
-        if level >= levels[1] and (largest <= SMALL_CELL or level >= FINEST):
+        pairs, largest = frontier.agg(F.sum("places"), F.max("places")).first()
+        if level >= levels[1] and (level >= FINEST or (pairs <= PAIRS * probes and largest <= LARGEST_CELL)):
             break
         frontier = frontier.select(*me, *_FRAME, "bound", "ci", "cj", _offsets(0, 4).alias("o")).select(
             *me, *_FRAME, "bound", (F.col("ci") * 4 + F.col("o.a")).alias("ci"), (F.col("cj") * 4 + F.col("o.b")).alias("cj")
         )
         level += 1
-    members = _celled(locs, F.lit(level)).select(*keys, "ci", "cj", F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("qw"))
+    members = _celled(locs, side).select(*keys, "ci", "cj", F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("qw"))
     ex, ey = F.col("x") - F.col("qx"), F.col("y") - F.col("qy")
     met = frontier.join(members, [*keys, "ci", "cj"]).withColumn("reach", F.sqrt(ex * ex + ey * ey))
     closest = Window.partitionBy(*me).orderBy("reach").rowsBetween(Window.unboundedPreceding, 0)
@@ -140,7 +147,7 @@ def outlier_radii(points: DataFrame, keys: Sequence[str], m: int, shares: Sequen
     while level < FINEST and not open_sets.isEmpty():
         last = min(level + LEVELS_AT_ONCE, FINEST)
         levels = F.explode(F.array(*[F.lit(i) for i in range(level, last)])).alias("level")
-        rows = _celled(join_small(framed, open_sets.select(*keys), keys).select("*", levels), F.col("level"))
+        rows = _celled(join_small(framed, open_sets.select(*keys), keys).select("*", levels), _width(F.col("level")))
         cells = rows.groupBy(*keys, "level", "ci", "cj").agg(F.sum("w").alias("size"))
         thin = materialize(_block_sizes(cells, [*keys, "level"]).where(F.col("near") <= m))
         sparse = thin if sparse is None else sparse.unionByName(thin)
@@ -155,12 +162,19 @@ def outlier_radii(points: DataFrame, keys: Sequence[str], m: int, shares: Sequen
         # Sets that are denser than the finest level keep all their loose points.
         depth = reached.unionByName(open_sets.select(*keys, F.lit(FINEST).alias("level")))
         leveled = join_small(framed, depth, keys)
-        next_cells = _celled(leveled, F.col("level") + 1)
-        around = _block_sizes(next_cells.groupBy(*keys, "ci", "cj").agg(F.sum("w").alias("size")), keys)
-        near = next_cells.join(around.select(*keys, "ci", "cj", "near"), [*keys, "ci", "cj"])
-        chosen = materialize(near.where((F.col("near") <= m) | ((F.col("level") == FINEST) & (F.col("w") <= m))).drop("ci", "cj", "near"))
+        tried = leveled.withColumn("f", F.explode(F.array(*[F.lit(f) for f in BETWEEN])))
+        cells = _celled(tried, _width(F.col("level")) * F.col("f")).groupBy(*keys, "f", "ci", "cj").agg(F.sum("w").alias("size"))
+        thin = _block_sizes(cells, [*keys, "f"]).where(F.col("near") <= m).groupBy(*keys, "f").agg(F.sum("size").alias("size"))
+        enough = thin.join(wanted.select(*keys, "goal"), keys).where("size >= goal").groupBy(*keys).agg(F.max("f").alias("f"))
+        bounds = materialize(depth.join(enough, keys, "left").select(*keys, "level", F.coalesce("f", F.lit(1.0)).alias("f")))
+        # All points of a 3x3 block of this width are closer to each other than the lower bound.
+        width = _width(F.col("level")) * F.col("f") / F.lit(TWO_SQRT2 * (1 + _SAFETY))
+        small = _celled(join_small(framed, bounds, keys), width)
+        around = _block_sizes(small.groupBy(*keys, "ci", "cj").agg(F.sum("w").alias("size")), keys)
+        near = small.join(around.select(*keys, "ci", "cj", "near"), [*keys, "ci", "cj"])
+        chosen = materialize(near.where((F.col("near") <= m) | ((F.col("level") == FINEST) & (F.col("w") <= m))).drop("ci", "cj", "near", "f"))
         each = chosen.withColumnRenamed("level", "top").withColumn("level", F.explode(F.sequence(F.lit(0), F.col("top"))))
-        thinned = _celled(each, F.col("level")).join(sparse.select(*keys, "level", "ci", "cj"), [*keys, "level", "ci", "cj"])
+        thinned = _celled(each, _width(F.col("level"))).join(sparse.select(*keys, "level", "ci", "cj"), [*keys, "level", "ci", "cj"])
         first = thinned.groupBy(*keys, "x", "y").agg(F.min("level").alias("thin"))
         probes = chosen.join(first, [*keys, "x", "y"], "left").withColumn("start", F.coalesce(F.col("thin") - 1, F.col("level")))
         spans = reaches(probes, framed, keys, m).groupBy(*keys, "unit", "reach").agg(F.sum("w").alias("w"))
