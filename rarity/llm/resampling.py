@@ -35,22 +35,28 @@ def gram_buckets(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
 
 @dataclass(frozen=True)
 class NgramRatio:
-    """Counts per bucket in the target texts and in all texts, and the ratio of their totals."""
+    """Counts per bucket in the target texts and in all texts, and the ratio of their totals.
+
+    ``members`` are the hashes of the target texts' ids.
+    """
 
     target: np.ndarray
     raw: np.ndarray
     scale: float
+    members: np.ndarray
 
-    def log_weights(self, grams: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    def log_weights(self, grams: np.ndarray, owner: np.ndarray, own: np.ndarray) -> np.ndarray:
         """Sum over each text's n-grams of log p(n-gram | target) - log p(n-gram | all texts).
 
-        A text's own counts are taken out of the raw model first.  Otherwise its rare
-        words, which a small target sample cannot hold, would speak against it.
+        A text's own counts are taken out of the raw model first, and out of the target model
+        where ``own`` says that it is a target text.  Otherwise its rare words would speak against it, or for it,
+        only because it was read before.
         """
         cells, counts = np.unique(owner * BUCKETS + grams, return_counts=True)
-        bucket = cells % BUCKETS
+        bucket, texts = cells % BUCKETS, len(own)
         expected = (self.raw[bucket] - counts) * self.scale
-        ratio = np.log((self.target[bucket] + SMOOTHING) / (np.maximum(expected, 0) + SMOOTHING))
+        seen = self.target[bucket] - counts * own[cells // BUCKETS]
+        ratio = np.log((np.maximum(seen, 0) + SMOOTHING) / (np.maximum(expected, 0) + SMOOTHING))
         return np.bincount(cells // BUCKETS, weights=counts * ratio, minlength=texts)
 
 
@@ -67,6 +73,7 @@ def fit_ratio(documents: DataFrame, targets: DataFrame, id_col: str, text_col: s
         targets.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
         .orderBy(F.xxhash64("id"), "id").limit(max_targets)
     )
+    members = np.sort([row[0] for row in chosen.select(F.xxhash64("id")).collect()])  # at most max_targets
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marked = rows.join(F.broadcast(chosen.withColumn("target", F.lit(True))), "id", "left").select("text", "target")
 
@@ -86,27 +93,29 @@ def fit_ratio(documents: DataFrame, targets: DataFrame, id_col: str, text_col: s
     for bucket, n, t in counts.collect():  # at most BUCKETS rows
         raw[bucket] += n
         target[bucket] += t
-    return NgramRatio(target, raw, target.sum() / max(raw.sum(), 1))
+    return NgramRatio(target, raw, target.sum() / max(raw.sum(), 1), members)
 
 
-def log_weight(text: Column, ratio: NgramRatio) -> Column:
-    """Log importance weight of a whole text: the sum of its n-grams' log ratios.
+def log_weight(key: Column, text: Column, ratio: NgramRatio) -> Column:
+    """Log importance weight of a whole text with the given id: the sum of its n-grams' log ratios.
 
     Texts without words, and null, get minus infinity: nothing speaks for them.
     """
 
     @F.pandas_udf("double")
-    def weigh(texts: pd.Series) -> pd.Series:
+    def weigh(keys: pd.Series, texts: pd.Series) -> pd.Series:
+        own, start = np.isin(keys, ratio.members), 0
         batch = pa.RecordBatch.from_arrays([pa.array(texts, type=pa.string(), from_pandas=True)], ["text"])
         sums = [np.zeros(0)]
         for _, data, ends in portions(batch, 0):
             grams, owner = gram_buckets(data, ends)
-            total = ratio.log_weights(grams, owner, len(ends))
+            total = ratio.log_weights(grams, owner, own[start:start + len(ends)])
+            start += len(ends)
             total[np.bincount(owner, minlength=len(ends)) == 0] = -np.inf
             sums.append(total)
         return pd.Series(np.concatenate(sums))
 
-    return weigh(text)
+    return weigh(F.xxhash64(key), text)
 
 
 def with_priority(documents: DataFrame, id_col: str, text_col: str, ratio: NgramRatio, seed: int) -> DataFrame:
@@ -117,7 +126,7 @@ def with_priority(documents: DataFrame, id_col: str, text_col: str, ratio: Ngram
     """
     key = F.coalesce(F.col(id_col).cast("string"), F.lit("null"))
     noise = -F.log(-F.log(F.greatest(seeded_uniform(F.lit(seed), "gumbel", key), F.lit(1e-300))))
-    return documents.withColumn("log_weight", log_weight(F.col(text_col), ratio)).withColumn(
+    return documents.withColumn("log_weight", log_weight(F.col(id_col), F.col(text_col), ratio)).withColumn(
         "priority", F.col("log_weight") + noise
     )
 

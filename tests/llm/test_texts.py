@@ -257,3 +257,14 @@ def test_empty_tables(spark):
     index.drop()
     assert backoff.score(none, "i", "t", backoff.train(none, "i", "t")).count() == 0
     assert languages.identify(none, "i", "t", languages.learn_languages(none, "t", "t")).count() == 0
+
+
+def test_target_texts_do_not_speak_for_themselves(spark):
+    """Texts of one kind weigh the same, whether or not the target model was fitted on them."""
+    good = [" ".join(np.random.default_rng(i).choice(WORDS[:9], 80)) + f" rare{i} odd{i}" for i in range(200)]
+    bad = [" ".join(np.random.default_rng(i).choice(WORDS[9:], 80)) for i in range(200)]
+    rows = spark.createDataFrame(list(enumerate(good + bad)), "i long, t string")
+    ratio = resampling.fit_ratio(rows, rows.where("i < 100"), "i", "t")
+    weights = np.array([r.log_weight for r in resampling.with_priority(rows, "i", "t", ratio, 1).orderBy("i").collect()])
+    fitted, unseen, other = np.median(weights[:100]), np.median(weights[100:200]), np.median(weights[200:])
+    assert abs(fitted - unseen) < 0.05 * (unseen - other)
