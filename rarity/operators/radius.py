@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarity.functions.grid import TWO_SQRT2
+from rarity.functions.numeric import squared_distance
 from rarity.operators.joins import join_small
 from rarity.operators.neighbors import locations
 from rarity.operators.numbering import number_rows
@@ -70,17 +71,30 @@ def _block_sizes(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def reaches(probes: DataFrame, locs: DataFrame, keys: Sequence[str], m: int) -> DataFrame:
-    """Adds ``reach`` to probe locations: the distance within which lie m+1 points, its own included.
+def with_frame(locs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: n_points and the frame of its grid, x0, y0 and unit."""
+    spread = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
+    # A power of four at least as wide as the set, so that cells of all levels nest exactly.
+    unit = F.when(spread > 0, F.pow(F.lit(4.0), F.ceil(F.log2(spread) / 2) + 1)).otherwise(1.0)
+    return locs.groupBy(*keys).agg(
+        F.sum("w").alias("n_points"), F.min("x").alias("x0"), F.min("y").alias("y0"), unit.alias("unit")
+    )
+
+
+def reaches(probes: DataFrame, locs: DataFrame, keys: Sequence[str], m: int, label: str | None = None) -> DataFrame:
+    """Adds ``reach`` to probe locations: the distance of the (m+1)-th closest point of ``locs``.
 
     Both tables hold keys, x, y, w and the frame x0, y0, unit of the key's grid; probes also ``start``, a level
-    at which their 3x3 block holds more than m points.
+    at which their 3x3 block holds more than m points (0 will always do).  With ``label``, a column of
+    ``locs``, that location's label is added too, the smallest one if several are as close.
+    Probes of keys with at most m points are left out.
     """
     me = [*keys, "x", "y"]
     placed = materialize(probes.select(*me, "w", "start", *_FRAME))
     *levels, probes = placed.agg(F.min("start"), F.max("start"), F.count("*")).first()
     if levels[0] is None:
-        return placed.withColumn("reach", F.lit(None).cast("double"))
+        nothing = placed.withColumn("reach", F.lit(None).cast("double"))
+        return nothing.withColumn(label, F.lit(None).cast(locs.schema[label].dataType)) if label else nothing
     px, py = F.col("x") - F.col("x0"), F.col("y") - F.col("y0")
     frontier = None
     level = levels[0]
@@ -111,11 +125,16 @@ def reaches(probes: DataFrame, locs: DataFrame, keys: Sequence[str], m: int) ->
             *me, *_FRAME, "bound", (F.col("ci") * 4 + F.col("o.a")).alias("ci"), (F.col("cj") * 4 + F.col("o.b")).alias("cj")
         )
         level += 1
-    members = _celled(locs, side).select(*keys, "ci", "cj", F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("qw"))
-    ex, ey = F.col("x") - F.col("qx"), F.col("y") - F.col("qy")
-    met = frontier.join(members, [*keys, "ci", "cj"]).withColumn("reach", F.sqrt(ex * ex + ey * ey))
-    closest = Window.partitionBy(*me).orderBy("reach").rowsBetween(Window.unboundedPreceding, 0)
-    found = met.withColumn("held", F.sum("qw").over(closest)).where(F.col("held") > m).groupBy(*me).agg(F.min("reach").alias("reach"))
+    tag = F.col(label) if label else F.lit(None)
+    members = _celled(locs, side).select(
+        *keys, "ci", "cj", F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("qw"), tag.alias("tag")
+    )
+    away = squared_distance(F.col("x"), F.col("y"), F.col("qx"), F.col("qy"))
+    met = frontier.join(members, [*keys, "ci", "cj"]).withColumn("away", away)
+    closest = Window.partitionBy(*me).orderBy("away", "tag").rowsBetween(Window.unboundedPreceding, 0)
+    held = met.withColumn("held", F.sum("qw").over(closest)).where(F.col("held") > m)
+    found = held.groupBy(*me).agg(F.min(F.struct("away", "tag")).alias("last"))
+    found = found.select(*me, F.sqrt("last.away").alias("reach"), *([F.col("last.tag").alias(label)] if label else []))
     return placed.join(found, me)
 
 
@@ -128,15 +147,9 @@ def outlier_radii(points: DataFrame, keys: Sequence[str], m: int, shares: Sequen
     """
     keys = list(keys)
     locs = locations(points, keys)
-    n = F.sum("w").alias("n_points")
-    spread = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
-    # A power of four at least as wide as the set, so that cells of all levels nest exactly.
-    unit = F.when(spread > 0, F.pow(F.lit(4.0), F.ceil(F.log2(spread) / 2) + 1)).otherwise(1.0)
     locs = materialize(locs)
-    sets = materialize(locs.groupBy(*keys).agg(
-        n, F.sum(F.when(F.col("w") <= m, F.col("w")).otherwise(0)).alias("loose"),
-        F.min("x").alias("x0"), F.min("y").alias("y0"), unit.alias("unit"),
-    ))
+    loose = locs.groupBy(*keys).agg(F.sum(F.when(F.col("w") <= m, F.col("w")).otherwise(0)).alias("loose"))
+    sets = materialize(with_frame(locs, keys).join(loose, keys))
     targets = {share: F.ceil(F.col("n_points") / share).cast("long") for share in shares}
     goal = F.greatest(F.lit(0), *[F.when(t <= F.col("loose"), t).otherwise(0) for t in targets.values()])
     wanted = sets.withColumn("goal", goal).where((F.col("n_points") > m) & (F.col("goal") > 0))

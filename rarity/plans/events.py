@@ -56,7 +56,9 @@ def event_auto_radius_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Per k in (8, 50): coreset radius (groups = 4) and grid counts at d = radius, m = 20."""
     pts = _points(spark, base).withColumn("k", F.explode(F.array(*[F.lit(k) for k in AUTO_K])))
     out = radius_outliers(pts, ["stream", "k"], "k", GROUPS, AUTO_M, "event_id", ORDER)
-    return out.select(F.col("k").cast("int").alias("k"), "radius", "sure_outliers", "uncertain_points")
+    # Without events there is no radius, but still a row.
+    every = spark.createDataFrame([(k,) for k in AUTO_K], "k int")
+    return every.join(out.drop("stream"), "k", "left").select("k", "radius", "sure_outliers", "uncertain_points")
 
 
 def event_frequent_items_report(spark: SparkSession, base: str) -> DataFrame:

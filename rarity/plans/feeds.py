@@ -147,7 +147,9 @@ def sticky_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, base: str) -> DataFrame:
-    return fq.frequent_items_report(_prefix(spark, base), KEYS)
+    # Feeds with a single item have an empty prefix and are reported all the same.
+    items = materialize(standard_items(spark, base))
+    return fq.frequent_items_report(fq.prefix(items), KEYS, items)
 
 
 def frequent_items_report(spark: SparkSession, base: str) -> DataFrame:
@@ -161,9 +163,13 @@ def estimate_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def frequent_items_phi_sweep(spark: SparkSession, base: str) -> DataFrame:
-    counts = fq.item_counts(_prefix(spark, base), KEYS)
-    return fq.phi_sweep(counts, KEYS, SWEEP_PHI).select(
-        "feed_id", F.col("sweep_phi").alias("phi"), "true_frequent", "min_freq"
+    items = materialize(standard_items(spark, base))
+    counts = fq.item_counts(fq.prefix(items), KEYS)
+    swept = fq.phi_sweep(counts, KEYS, SWEEP_PHI).select("feed_id", F.col("sweep_phi").alias("phi"), "true_frequent", "min_freq")
+    # Feeds with a single item have an empty prefix and are reported all the same.
+    feeds = items.select("feed_id").distinct().withColumn("phi", F.explode(F.array(*[F.lit(phi) for phi in SWEEP_PHI])))
+    return feeds.join(swept, ["feed_id", "phi"], "left").select(
+        "feed_id", "phi", F.coalesce("true_frequent", F.lit(0)).alias("true_frequent"), "min_freq"
     )
 
 
@@ -276,11 +282,11 @@ FROM ({STICKY_FREQUENT_ITEMS_SQL}) s LEFT JOIN ({TRUE_FREQUENT_ITEMS_SQL}) t USI
 """
 
 FREQUENT_ITEMS_PHI_SWEEP_SQL = f"""
-SELECT c.feed_id, p.phi, count(*) FILTER (WHERE c.freq >= p.phi * v.n)::BIGINT AS true_frequent,
+SELECT v.feed_id, p.phi, count(*) FILTER (WHERE c.freq >= p.phi * v.n)::BIGINT AS true_frequent,
        min(c.freq) FILTER (WHERE c.freq >= p.phi * v.n)::BIGINT AS min_freq
-FROM ({ITEM_COUNTS_SQL}) c JOIN ({_N_SQL}) v USING (feed_id)
+FROM ({_N_SQL}) v LEFT JOIN ({ITEM_COUNTS_SQL}) c USING (feed_id)
 CROSS JOIN (VALUES (0.01::DOUBLE), (0.02::DOUBLE), (0.05::DOUBLE), (0.1::DOUBLE), (0.2::DOUBLE)) p(phi)
-GROUP BY c.feed_id, p.phi
+GROUP BY v.feed_id, p.phi
 """
 
 FEED_QUALITY_SUMMARY_SQL = f"""
@@ -334,7 +340,7 @@ lab AS (
   FROM rep r LEFT JOIN truth t ON t.feed_id = r.feed_id AND t.item = r.item
 ),
 grid AS (
-  SELECT DISTINCT feed_id, m.method FROM ({FEED_PREFIX_SQL}) p
+  SELECT DISTINCT feed_id, m.method FROM ({_N_SQL}) p
   CROSS JOIN (VALUES ('exact'), ('reservoir'), ('sticky')) m(method)
 )
 SELECT g.feed_id, g.method, coalesce(s.s, 0)::BIGINT AS structure_size,

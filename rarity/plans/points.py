@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rarity.functions.numeric import normalized_zero
 from rarity.operators import grid, neighbors
-from rarity.operators.radius import outlier_radii
+from rarity.operators.joins import join_small
+from rarity.operators.radius import outlier_radii, reaches, with_frame
 from rarity.operators.topk import top_k
 from rarity.plans.common import LIMIT, M, D, outlier_counts, outlier_frame, table_points, write_table
-from rarity.session import fresh_path
+from rarity.session import fresh_path, materialize
 from rarity.sources import points as psrc
 from rarity.sources.tables import read_table
 
@@ -174,6 +175,24 @@ def choose_outlier_radius(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def outlier_isolation(spark: SparkSession, base: str) -> DataFrame:
+    """Every exact outlier (d = 10, m = 5) with its nearest point that is none, however far away.
+
+    Outliers of a set without other points have null nearest_id and distance.
+    """
+    pts = materialize(table_points(spark, base).withColumns({c: normalized_zero(F.col(c)) for c in ("x", "y")}))
+    outliers = materialize(neighbors.exact_outliers(pts, KEYS, D, M).select("point_id", "set_id", "x", "y"))
+    places = outliers.groupBy("set_id", "x", "y").agg(F.count("*").alias("w"))
+    normal = pts.join(places, ["set_id", "x", "y"], "left_anti").groupBy("set_id", "x", "y").agg(
+        F.count("*").alias("w"), F.min("point_id").alias("nearest_id")
+    )
+    frames = materialize(with_frame(neighbors.locations(pts, KEYS), KEYS).drop("n_points"))
+    framed = materialize(join_small(normal, frames, KEYS))
+    probes = join_small(places, frames, KEYS).withColumn("start", F.lit(0))
+    found = reaches(probes, framed, KEYS, 0, "nearest_id").select("set_id", "x", "y", "nearest_id", F.col("reach").alias("distance"))
+    return outliers.join(found, ["set_id", "x", "y"], "left").select("point_id", "set_id", "nearest_id", "distance")
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # reports above return.  ``VALID_POINTS`` and ``CELLS`` are the shared parts.
 VALID_POINTS_SQL = """
@@ -353,3 +372,14 @@ SELECT set_id, one_in, n_points, target::BIGINT AS target, d,
        CASE WHEN d IS NULL THEN n_points ELSE (SELECT count(*) FROM reach WHERE reach.set_id = d.set_id AND reach.dist >= d.d) END AS outliers
 FROM d
 """
+
+OUTLIER_ISOLATION_SQL = f"""
+WITH v AS ({VALID_POINTS_SQL}), o AS ({EXACT_OUTLIERS_SQL}),
+normal AS (SELECT * FROM v WHERE point_id NOT IN (SELECT point_id FROM o)),
+near AS (
+  SELECT o.point_id, n.point_id AS nearest_id, (o.x - n.x) * (o.x - n.x) + (o.y - n.y) * (o.y - n.y) AS away
+  FROM o JOIN normal n USING (set_id)
+  QUALIFY row_number() OVER (PARTITION BY o.point_id ORDER BY away, n.point_id) = 1
+)
+SELECT o.point_id, o.set_id, near.nearest_id, sqrt(near.away) AS distance FROM o LEFT JOIN near USING (point_id)
+"""

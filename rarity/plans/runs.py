@@ -16,7 +16,8 @@ from rarity.operators import grid, kcenter, neighbors
 from rarity.operators.joins import join_small
 from rarity.operators.topk import top_k
 from rarity.plans.clusters import radius_outliers
-from rarity.plans.common import outlier_counts, table_points
+from rarity.plans.common import outlier_counts, table_points, write_table
+from rarity.session import fresh_path, materialize
 from rarity.sources import feeds as fsrc
 from rarity.sources import runs as rsrc
 from rarity.sources.tables import read_table
@@ -138,6 +139,40 @@ def frequent_items_run_report(spark: SparkSession, base: str) -> DataFrame:
     return report.select("run_id", "method", "structure_size", "n_reported", "item", "flag")
 
 
+def run_outlier_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Per valid outliers run: every non-empty cell with n3, n7 and status at the run's d and m."""
+    pts = _run_points(spark, base, _runs(spark, base, "outliers"), ["d", "m"])
+    return grid.cell_status(pts, ["run_id", "d", "m"], "d", "m").select("run_id", "i", "j", "size", "n3", "n7", "status")
+
+
+def outlier_run_listing(spark: SparkSession, base: str, rejected_path: str | None = None) -> DataFrame:
+    """Per valid outliers run, one report: its counts, its first top_n outliers and its first top_n smallest cells.
+
+    Runs that are not valid are written with their reason to a table of their own (``rejected_path``, or a
+    fresh folder below the shared folder).
+    """
+    rejected = _checked(spark, base).where(~F.col("valid")).select("run_id", "program", "reason")
+    write_table(rejected, rejected_path or fresh_path(spark, "rejected_runs"))
+    counts = outlier_run_report(spark, base)
+    names = ["n_points", "exact_outliers", "sure_outliers", "uncertain_points"]
+    counts = counts.select("run_id", F.inline(F.array(*[F.struct(F.lit(n).alias("section"), F.col(n).alias("value")) for n in names])))
+    parts = [
+        counts.withColumn("rank", F.lit(0)),
+        run_top_outliers(spark, base).withColumnRenamed("ball_size", "value").withColumn("section", F.lit("outlier")),
+        run_smallest_cells(spark, base).withColumnRenamed("size", "value").withColumn("section", F.lit("cell")),
+    ]
+    report = parts[1].unionByName(parts[2], allowMissingColumns=True).unionByName(parts[0], allowMissingColumns=True)
+    return report.select("run_id", "section", "rank", "value", "point_id", "x", "y", "i", "j")
+
+
+def kcenter_run_assignments(spark: SparkSession, base: str) -> DataFrame:
+    """Per valid kcenter run: every point of its set with its nearest center and the distance."""
+    _, pts = _kcenter_points(spark, base)
+    keys = ["run_id", "k", "n_groups"]
+    centers = materialize(kcenter.kcenter_centers(pts, keys, "k", "n_groups", "point_id"))
+    return kcenter.nearest_center(pts, centers, keys).select("run_id", "point_id", "center_rank", "distance")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the reports above.
 VALIDATE_RUNS_SQL = """
 WITH r AS (SELECT *, lower(trim(program)) AS prog FROM runs),
@@ -220,3 +255,14 @@ FROM ({VALIDATE_RUNS_SQL}) c JOIN runs v USING (run_id)
 LEFT JOIN g USING (run_id) LEFT JOIN e USING (run_id)
 WHERE c.valid AND c.program = 'outliers'
 """
+
+OUTLIER_RUN_LISTING_SQL = f"""
+WITH r AS ({OUTLIER_RUN_REPORT_SQL})
+SELECT run_id, s.section, 0 AS rank, s.value, NULL::BIGINT AS point_id, NULL::DOUBLE AS x, NULL::DOUBLE AS y,
+       NULL::BIGINT AS i, NULL::BIGINT AS j
+FROM (SELECT run_id, unnest([{{'section': 'n_points', 'value': n_points}}, {{'section': 'exact_outliers', 'value': exact_outliers}},
+                             {{'section': 'sure_outliers', 'value': sure_outliers}},
+                             {{'section': 'uncertain_points', 'value': uncertain_points}}]) AS s FROM r)
+UNION ALL SELECT run_id, 'outlier', rank, ball_size, point_id, x, y, NULL, NULL FROM ({RUN_TOP_OUTLIERS_SQL}) o
+UNION ALL SELECT run_id, 'cell', rank, size, NULL, NULL, NULL, i, j FROM ({RUN_SMALLEST_CELLS_SQL}) c
+"""
