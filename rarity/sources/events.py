@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarity.functions.numeric import is_finite
-from rarity.operators.numbering import number_rows
+from rarity.operators.numbering import number_by
 
 # Time axis origin; y is hours since then.
 EPOCH = "2024-01-01 00:00:00"
@@ -36,11 +36,4 @@ def event_items(events: DataFrame, total_col: str | None = None) -> DataFrame:
         .agg(F.count("*").alias("cnt"))
         .withColumn("stream", F.lit(0))
     )
-    return number_rows(
-        items,
-        partition_cols=["stream"],
-        order_cols=["seq", "item"],
-        block_cols={"seq_blk": F.shiftright(F.col("seq"), 16)},
-        weight="cnt",
-        total_col=total_col,
-    ).drop("stream")
+    return number_by(items, ["stream"], "seq", ["item"], weight="cnt", total_col=total_col).drop("stream")

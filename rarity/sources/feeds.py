@@ -11,12 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarity.operators.numbering import number_rows
+from rarity.operators.numbering import number_by
 from rarity.sources.text import parse_item_lines
 
-# Positions are assigned in blocks of 2**16 consecutive seq values.
-SEQ_BLOCK_BITS = 16
-
 
 def arrivals(lines: DataFrame) -> DataFrame:
     """One row per (feed_id, seq): the line and the receipt time of its earliest copy."""
@@ -47,11 +44,5 @@ def feed_items(lines: DataFrame, total_col: str | None = None) -> DataFrame:
     ``total_col`` adds the number of items of the feed to every row.
     """
     items = classify_arrivals(arrivals(lines)).where(F.col("reason").isNull()).select("feed_id", "seq", "item")
-    numbered = number_rows(
-        items,
-        partition_cols=["feed_id"],
-        order_cols=["seq"],
-        block_cols={"seq_blk": F.shiftright(F.col("seq"), SEQ_BLOCK_BITS)},
-        total_col=total_col,
-    )
+    numbered = number_by(items, ["feed_id"], "seq", total_col=total_col)
     return numbered.select("feed_id", "seq", "pos", "item", *([total_col] if total_col else []))

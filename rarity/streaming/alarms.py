@@ -26,7 +26,7 @@ from rarity.functions.numeric import squared_distance
 from rarity.operators.topk import top_k
 from rarity.session import materialize
 from rarity.sources.points import valid_points
-from rarity.streaming.storage import latest_batch, write_batch
+from rarity.streaming.storage import drop_old_versions, latest_batch, write_batch
 
 CELL = ["set_id", "ci", "cj"]
 POINT = "point_id long, set_id long, x double, y double, captured_at timestamp_ntz, ci long, cj long"
@@ -97,13 +97,14 @@ def current_alarms(spark, root: str, m: int) -> DataFrame:
 
 def start_alarm_stream(points_stream: DataFrame, root: str, d: float, m: int, available_now: bool = True) -> StreamingQuery:
     """Starts the job, or resumes the one that ``root`` belongs to; every batch publishes the alarms anew."""
-    spark = points_stream.sparkSession
+    spark, written = points_stream.sparkSession, set()
 
     def update(batch: DataFrame, batch_id: int) -> None:
         cells = {"ci": cell_index(F.col("x"), d), "cj": cell_index(F.col("y"), d)}
         points = valid_points(batch).select("point_id", "set_id", "x", "y", "captured_at").withColumns(cells)
         write_batch(points.sortWithinPartitions(*CELL), f"{root}/points", batch_id)
         update_alarms(spark, root, batch_id, d, m)
+        drop_old_versions(spark, root, ["firsts", "alarms"], batch_id, written)
 
     writer = points_stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(update)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()

@@ -36,10 +36,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rarity.functions.hashing import seeded_uniform
 from rarity.operators import frequent as fq
 from rarity.operators.joins import join_small
-from rarity.operators.numbering import number_rows
+from rarity.operators.numbering import number_by
 from rarity.session import materialize
 from rarity.sources import feeds as fsrc
-from rarity.streaming.storage import batch_path, latest_batch, write_batch
+from rarity.streaming.storage import batch_path, drop_old_versions, latest_batch, write_batch
 
 KEYS = ["run_id"]
 TABLES = ["counts", "reservoir", "sticky"]
@@ -142,9 +142,7 @@ def update_state(spark, root: str, batch_id: int, runs: DataFrame) -> None:
     )
 
     def positioned(items: DataFrame) -> DataFrame:
-        numbered = number_rows(
-            items, ["feed_id"], ["seq"], {"seq_blk": F.shiftright(F.col("seq"), fsrc.SEQ_BLOCK_BITS)}, pos_col="rank"
-        )
+        numbered = number_by(items, ["feed_id"], "seq", pos_col="rank")
         placed = numbered.join(base, "feed_id").withColumn("pos", F.col("p0") + F.col("rank"))
         return join_small(placed, runs, ["feed_id"]).where(F.col("pos") < F.col("n"))
 
@@ -194,6 +192,17 @@ def update_state(spark, root: str, batch_id: int, runs: DataFrame) -> None:
     write_batch(sticky, f"{root}/state/sticky", batch_id)
 
 
+def _new_errors(lines: DataFrame, quarantine: str, batch_id: int) -> DataFrame:
+    """Malformed arrivals of a batch that no earlier batch has listed."""
+    errors = materialize(fsrc.feed_line_errors(lines))
+    low, high = errors.agg(F.min("seq"), F.max("seq")).first()
+    if low is None or batch_id == 0:
+        return errors
+    listed = lines.sparkSession.read.schema("feed_id long, seq long, batch long").parquet(quarantine)
+    listed = listed.where((F.col("batch") < batch_id) & F.col("seq").between(low, high))
+    return errors.join(listed.select("feed_id", "seq"), ["feed_id", "seq"], "left_anti")
+
+
 def start_frequent_stream(
     lines_stream: DataFrame, runs: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -206,11 +215,13 @@ def start_frequent_stream(
     spark = lines_stream.sparkSession
     runs_rows = runs.collect()
     runs_schema = runs.schema
+    written: set[int] = set()
 
     def update(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("feed_id", "seq", "received_at", "line"), f"{root}/log", batch_id)
-        write_batch(fsrc.feed_line_errors(batch), f"{root}/quarantine", batch_id)
+        write_batch(_new_errors(batch, f"{root}/quarantine", batch_id), f"{root}/quarantine", batch_id)
         update_state(spark, root, batch_id, spark.createDataFrame(runs_rows, runs_schema))
+        drop_old_versions(spark, f"{root}/state", list(SCHEMAS) + ["reservoir"], batch_id, written)
 
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

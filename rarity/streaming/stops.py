@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rarity.operators.lateness import micros
 from rarity.session import materialize
 from rarity.streaming.arrivals import logged, record_changes
-from rarity.streaming.storage import latest_batch, write_batch
+from rarity.streaming.storage import drop_old_versions, latest_batch, write_batch
 
 # Receipt times are counted in blocks of 2**26 microseconds (67 seconds), sender numbers in blocks of 4,096.
 BLOCKS = {"received_at": 26, "seq": 12}
@@ -73,10 +73,12 @@ def update_stops(spark, root: str, batch_id: int, lines: DataFrame, runs: DataFr
 def start_stop_stream(lines_stream: DataFrame, runs: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Starts the job, or resumes the one that ``root`` belongs to; ``runs`` holds run_id, feed_id and n."""
     spark = lines_stream.sparkSession
+    written: set[int] = set()
     rows, schema = runs.select("run_id", "feed_id", "n").collect(), "run_id long, feed_id long, n long"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         update_stops(spark, root, batch_id, batch, spark.createDataFrame(rows, schema))
+        drop_old_versions(spark, root, ["counts", "report"], batch_id, written)
 
     writer = lines_stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(update)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()

@@ -99,7 +99,7 @@ def test_frequent_stream_equals_batch_state(spark, tmp_path):
     for name, df in want.items():
         got = read_latest(spark, os.path.join(root, "state", name), df.schema)
         assert sorted(got.select(*df.columns).collect()) == sorted(df.collect()), name
-    quarantined = spark.read.parquet(os.path.join(root, "quarantine")).select("feed_id", "seq").distinct().count()
+    quarantined = spark.read.parquet(os.path.join(root, "quarantine")).count()
     assert quarantined == len({(f, s) for f, s, _, line in rows if line == "bad"})
 
 
