@@ -146,7 +146,8 @@ class SignatureTree:
         flags = np.zeros((len(sizes), SIGNATURE_WORDS * 64), dtype=bool)
         flags[owner, bit] = True
         bits = np.packbits(flags, axis=1).view(np.uint64)
-        self.levels = [self._merge(bits, bits, sizes, sizes, LEAF)]
+        self.texts = (bits, bits, sizes, sizes)
+        self.levels = [self._merge(*self.texts, LEAF)]
         while len(self.levels[-1][0]) > FANOUT:
             self.levels.append(self._merge(*self.levels[-1], FANOUT))
 
@@ -161,7 +162,7 @@ class SignatureTree:
         top = len(self.levels[-1][0])
         a, b = np.triu_indices(top)
         for depth in range(len(self.levels) - 1, -1, -1):
-            keep = self._possible(depth, a, b, percent)
+            keep = self._possible(self.levels[depth], a, b, percent)
             a, b = a[keep], b[keep]
             if depth:
                 child = np.arange(FANOUT)
@@ -171,9 +172,18 @@ class SignatureTree:
                 a, b = a[inside], b[inside]
         return np.stack((a, b), axis=1)
 
-    def _possible(self, depth: int, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    def text_pairs(self, a: int, b: int, percent: int) -> np.ndarray:
+        """Pairs of texts of two leaves that may be linked."""
+        size = len(self.texts[2])
+        first, second = np.arange(a * LEAF, min((a + 1) * LEAF, size)), np.arange(b * LEAF, min((b + 1) * LEAF, size))
+        i, j = np.repeat(first, len(second)), np.tile(second, len(first))
+        i, j = i[i < j], j[i < j]
+        return np.stack((i, j))[:, self._possible(self.texts, i, j, percent)]
+
+    @staticmethod
+    def _possible(nodes: tuple, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
         """Whether the largest possible overlap of two nodes' texts reaches the similarity."""
-        some, every, low, high = self.levels[depth]
+        some, every, low, high = nodes
         # Tokens that every text on one side has and no text on the other.
         only_a = np.bitwise_count(every[a] & ~some[b]).sum(axis=1, dtype=np.int64)
         only_b = np.bitwise_count(every[b] & ~some[a]).sum(axis=1, dtype=np.int64)
@@ -201,7 +211,8 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray, rows: np.ndarray, first:
 def link_sets(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the first set of its component under exact Jaccard links of at least ``percent``.
 
-    Leaves that the tree cannot rule out are compared exactly, unless all their sets are connected already.
+    Of two leaves that the tree cannot rule out, the sets that may have a link between them are compared exactly,
+    unless they are connected already.
     """
     first = np.cumsum(sizes) - sizes
     order = np.lexsort((first, sizes))
@@ -209,13 +220,19 @@ def link_sets(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarr
     size = sizes[order]
     start = np.cumsum(size) - size
     label = np.arange(len(size))
-    pairs = SignatureTree(arranged, size).leaf_pairs(percent)
+    tree = SignatureTree(arranged, size)
+    pairs = tree.leaf_pairs(percent)
     for a, b in pairs[np.argsort(pairs[:, 1] - pairs[:, 0], kind="stable")]:
         rows = np.arange(a * LEAF, min((a + 1) * LEAF, len(size)))
         if a != b:
             rows = np.concatenate((rows, np.arange(b * LEAF, min((b + 1) * LEAF, len(size)))))
         if (label[rows] == label[rows[0]]).all():
             continue
+        i, j = tree.text_pairs(a, b, percent)
+        open_pairs = label[i] != label[j]
+        rows = np.unique((i[open_pairs], j[open_pairs]))
+        if not len(rows):
+            continue
         overlap = _overlaps(arranged, size, rows, start)
         union = size[rows][:, None] + size[rows][None, :] - overlap
         for i, j in zip(*np.nonzero(np.triu(100 * overlap >= percent * union, 1))):
