@@ -37,9 +37,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 def _relink(pairs: DataFrame, larger: bool) -> DataFrame:
     """Links each node's larger neighbours, or its smaller ones and itself, to the smallest of them and it."""
     smallest = pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("least"))
-    # The key is wrapped so that both sides are shuffled and adaptive execution can split a hot node.
+    # The key is wrapped so that both sides are shuffled and adaptive execution can split a hot node.  The hint
+    # keeps the links out of the driver, where a broadcast would gather them.
     moved = (pairs.where("v > u") if larger else pairs).withColumn("key", F.struct("u")).join(
-        smallest.select(F.struct("u").alias("key"), "least"), "key"
+        smallest.select(F.struct("u").alias("key"), "least").hint("merge"), "key"
     ).select(F.col("v").alias("u"), F.col("least").alias("v"))
     if not larger:
         moved = moved.unionByName(smallest.select("u", F.col("least").alias("v")))

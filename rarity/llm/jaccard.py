@@ -280,10 +280,11 @@ def similar_groups(documents: DataFrame, id_col: str, text_col: str, words: int
         _describe(words), "id long, n_shingles long, digest_a long, digest_b long, bytes long"
     ).checkpoint()
     full = rows.where("n_shingles > 0 AND id IS NOT NULL")
+    # Tables with a row per text are merged, never broadcast: that would gather them in the driver.
     # The wrapped key makes both sides shuffle, so that adaptive execution can split a set that many texts have.
     key = F.struct("digest_a", "digest_b", "n_shingles").alias("set")
     equal = full.groupBy("digest_a", "digest_b", "n_shingles").agg(F.min("id").alias("same_as")).select(key, "same_as")
-    known = full.select("id", "bytes", key).join(equal, "set").select("id", "bytes", "same_as").checkpoint()
+    known = full.select("id", "bytes", key).join(equal.hint("merge"), "set").select("id", "bytes", "same_as").checkpoint()
     copies = known.where("id <> same_as").select("id", F.col("same_as").alias("first"))
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     met = source.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(_meet(words, percent), "key long, id long, first long")
@@ -293,15 +294,15 @@ def similar_groups(documents: DataFrame, id_col: str, text_col: str, words: int
     compared = known.groupBy(F.col("id").alias("node")).agg(
         F.sum("bytes").alias("bytes"), F.count("*").alias("n"), F.max(F.col("id") == F.col("same_as")).alias("own")
     ).where("own")
-    members = places.join(compared, "node").select(F.col("node").alias("id"), F.col("component").alias("place"), "n", "bytes")
+    members = places.join(compared.hint("merge"), "node").select(F.col("node").alias("id"), F.col("component").alias("place"), "n", "bytes")
     members = members.checkpoint()
     load = members.groupBy("place").agg(F.count("*").alias("ids"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1))
-    members = members.select("id", "place").join(load.where("ids > 1").select("place", blocks.alias("blocks")), "place")
-    texts = source.where("text IS NOT NULL").join(members, "id")
+    members = members.select("id", "place").join(load.where("ids > 1").select("place", blocks.alias("blocks")).hint("merge"), "place")
+    texts = source.where("text IS NOT NULL").join(members.hint("merge"), "id")
     dealt = deal_cells(texts, F.col("place"), "id", F.col("blocks"))
     found = dealt.mapInArrow(_join_cells(words, percent), "id long, first long")
     groups = connected_components(found.unionByName(copies), "id", "first").withColumnRenamed("node", "id")
-    return rows.select("id", "n_shingles").join(groups, "id", "left").select(
+    return rows.select("id", "n_shingles").join(groups.hint("merge"), "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
     )
