@@ -42,7 +42,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the first document of each group that shares 80% of its five-word sequences."""
     groups = jaccard.similar_groups(docs, "doc_id", "text", words=5, percent=80)
-    later = groups.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
+    later = groups.where("id <> component").select(F.col("id").alias("doc_id")).distinct().hint("merge")
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
