@@ -132,16 +132,18 @@ def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, group_col:
     ``shared`` ones shorten the lists of a larger collection.  Equal vectors are
     handled as one with a count.  Rows whose group is null or whose vector is
     null, zero, or has null or non-finite components link with nothing, and so do
-    rows without an id.  Vectors of different lengths never link.
+    rows without an id.  Vectors of different lengths never link.  Rows with the same
+    id are vectors of their own, each with its own links.  No rows give no rows.
     """
     shared_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).alias("grp"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
     valid = F.col("id").isNotNull() & F.col("grp").isNotNull() & usable(F.col("vector"))
     good = rows.where(valid)
-    classes = good.groupBy("grp", "vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies")).checkpoint()
+    # Equal vectors of a group are one class, known by a hash of both: an id may occur in several groups.
+    classes = good.groupBy("grp", "vector").agg(F.min("id").alias("smallest"), F.count("*").alias("copies"))
+    classes = classes.withColumn("rep", F.xxhash64("grp", "vector")).checkpoint()
     postings = inverted_lists(classes, choose_pivots(classes, pivots), nearest, shared)
-    # A class is known by its smallest id and its group: repeated ids may lie in several groups.
     postings = postings.join(classes.select("rep", "grp", F.size("vector").alias("size")), "rep")
     postings = postings.withColumn("list_key", F.xxhash64("grp", "size", "pivots")).drop("grp", "size").checkpoint()
     sizes = postings.groupBy("list_key").agg(F.count("*").alias("n")).where("n > 1")
@@ -150,10 +152,12 @@ def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, group_col:
     found = dealt.mapInArrow(_compare(threshold), "rep long, links long, first long").checkpoint()
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "rep", "first").withColumnRenamed("node", "rep")
+    first = groups.join(classes.select("rep", "smallest"), "rep").groupBy("component").agg(F.min("smallest").alias("first"))
+    groups = groups.join(first, "component").select("rep", "first")
     result = (
         classes.join(links, "rep", "left").join(groups, "rep", "left")
         .select(F.struct("grp", "vector").alias("key"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                F.coalesce("component", "rep").alias("component"))
+                F.coalesce("first", "smallest").alias("component"))
     )
     linked = good.withColumn("key", F.struct("grp", "vector")).join(result, "key").select("id", "n_links", "component")
     alone = rows.where(~valid).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))

@@ -25,6 +25,17 @@ def test_links_equal_brute_force_with_odd_vectors(spark):
     assert (counted <= expected).all() and counted.sum() >= 0.9 * expected.sum()
 
 
+def test_an_id_in_two_groups_links_within_each(spark):
+    rng = np.random.default_rng(3)
+    one, other = np.eye(16)[0], np.eye(16)[1]
+    near = [(one + rng.normal(size=16) * 0.01).tolist() for _ in range(4)]
+    rows = [(1, one.tolist(), 0), (1, other.tolist(), 1), (5, near[0], 0), (6, near[1], 0), (7, near[2], 1)]
+    got = near_duplicates(spark.createDataFrame(rows, "v long, e array<double>, g int"), "v", "e", "g", 0.93).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 1), (1, 2, 1), (5, 2, 1), (6, 2, 1), (7, 0, 7)]
+    none = spark.createDataFrame([], "v long, e array<double>, g int")
+    assert near_duplicates(none, "v", "e", "g", 0.93).count() == 0
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(12)] + [(50, i) for i in range(51, 80)] + [(79, 90), (95, 95)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
