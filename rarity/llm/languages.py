@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ UNDETERMINED = "und"
 STRETCH = 512
 PORTION_BYTES = 4_000_000
 GAP, UNKNOWN = 0, 1
+# The most frequent letters have a symbol each; every other known letter is spelled with two.
+SINGLE_LETTERS = 250
 
 
 def suffix_automaton(text: np.ndarray, symbols: int) -> np.ndarray:
@@ -53,12 +56,45 @@ def suffix_automaton(text: np.ndarray, symbols: int) -> np.ndarray:
     return table
 
 
+@dataclass(frozen=True)
+class Alphabet:
+    """How letters are spelled in symbols, so that large scripts need no more than a few hundred."""
+
+    first: np.ndarray  # symbol of every code point
+    second: np.ndarray  # the symbol after it, or GAP
+    symbols: int
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Alphabet:
+        """Knows every letter of the texts, which are in lower case."""
+        found = Counter(c for text in texts for c in text if c.isalpha())
+        letters = sorted(found, key=lambda c: (-found[c], c))
+        single = min(len(letters), SINGLE_LETTERS)
+        side = int(np.ceil(np.sqrt(len(letters) - single)))
+        first = np.array([UNKNOWN if chr(c).isalpha() else GAP for c in range(0x110000)], dtype=np.uint16)
+        second = np.full(len(first), GAP, dtype=np.uint16)
+        for i, letter in enumerate(letters):
+            for form in {letter, letter.upper()}:
+                if len(form) == 1 and i < single:
+                    first[ord(form)] = i + 2
+                elif len(form) == 1:
+                    lead, trail = divmod(i - single, side)
+                    first[ord(form)], second[ord(form)] = single + 2 + lead, single + 2 + side + trail
+        return cls(first, second, single + 2 + 2 * side)
+
+    def spell(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols of the code points, and which code point each belongs to."""
+        both = np.stack((self.first[codes], self.second[codes]), axis=1)
+        used = np.stack((np.ones(len(codes), dtype=bool), both[:, 1] != GAP), axis=1)
+        return both[used], np.nonzero(used)[0]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """One automaton per language over a common alphabet."""
 
     languages: list[str]
-    symbol: np.ndarray  # of every code point
+    alphabet: Alphabet
     table: np.ndarray  # all transitions, flat; states are multiples of the alphabet's size
     roots: np.ndarray
     bits: np.ndarray  # that a phrase costs in each language
@@ -67,11 +103,13 @@ class LanguageModel:
         """Phrases per (language, text), and how many letters each text has.
 
         A phrase is the longest stretch, from where the last one ended, that occurs in the language's sample.
+        One also ends after every ``STRETCH`` symbols of a text, alike in all languages.
         """
         codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), dtype=np.uint32)
         owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
-        symbols = self.symbol[codes]
-        letters = np.bincount(owner[symbols != GAP], minlength=len(texts))
+        letters = np.bincount(owner[self.alphabet.first[codes] != GAP], minlength=len(texts))
+        symbols, place = self.alphabet.spell(codes)
+        owner = owner[place]
         keep = (symbols != GAP) | (np.concatenate(([GAP], symbols[:-1])) != GAP)
         symbols, owner = symbols[keep], owner[keep]
         counts = np.zeros((len(self.languages), len(texts)), dtype=np.int64)
@@ -105,8 +143,9 @@ def learn_languages(labelled: DataFrame, text_col: str, language_col: str,
     """Builds the automata from a sample of each language's texts.
 
     Of every language, the ``sample_texts`` texts with the smallest hashes are
-    joined and their first ``sample_letters`` letters used, so the model's size depends
-    on the number of languages only.  Rows without a text or language teach nothing.
+    joined and their first ``sample_letters`` symbols used, so the model's size depends
+    on the number of languages only.  Rows without a text or language teach nothing,
+    repeated rows count as often as they occur, and no rows give a model without languages.
     """
     by_hash = Window.partitionBy("language").orderBy(F.xxhash64("text"), "text")
     rows = labelled.select(F.col(language_col).alias("language"), F.left(text_col, F.lit(sample_letters)).alias("text"))
@@ -117,23 +156,18 @@ def learn_languages(labelled: DataFrame, text_col: str, language_col: str,
     samples: dict[str, str] = {}
     for language, text in chosen:
         samples[language] = samples.get(language, "") + " " + text.lower()
-    alphabet = sorted({c for text in samples.values() for c in text if c.isalpha()})[:250]
-    symbol = np.array([UNKNOWN if chr(c).isalpha() else GAP for c in range(0x110000)], dtype=np.uint8)
-    for i, letter in enumerate(alphabet):
-        for form in {letter, letter.upper()}:
-            if len(form) == 1:
-                symbol[ord(form)] = i + 2
-    width = len(alphabet) + 2
+    alphabet = Alphabet.of(list(samples.values()))
+    width = alphabet.symbols
     tables, roots, bits, size = [np.zeros(0, dtype=np.int64)], [], [], 0
     for text in samples.values():
-        codes = symbol[np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)]
+        codes, _ = alphabet.spell(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32))
         codes = codes[(codes != GAP) | (np.concatenate(([UNKNOWN], codes[:-1])) != GAP)][:sample_letters]
         table = suffix_automaton(codes, width).astype(np.int64)
         tables.append(np.where(table < 0, -1, table * width + size).reshape(-1))
         roots.append(size)
         bits.append(np.log2(len(codes) + 1))
         size += table.size
-    return LanguageModel(list(samples), symbol, np.concatenate(tables).astype(np.int32),
+    return LanguageModel(list(samples), alphabet, np.concatenate(tables).astype(np.int32),
                          np.array(roots, dtype=np.int64), np.array(bits))
 
 
@@ -144,6 +178,7 @@ def identify(documents: DataFrame, id_col: str, text_col: str, model: LanguageMo
     whole text wins (ties: the first in order); ``score`` is how much fewer than the
     runner-up's, from 0 to 1.  Texts that are null or have no letter are
     ``UNDETERMINED`` with score 0, and so are all texts if the model knows no language.
+    Repeated rows are answered alike; other columns are ignored.
     """
 
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -197,6 +197,19 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert all(got[i].language == "und" and got[i].score == 0 for i in (20, 21, 22))
 
 
+def test_languages_with_thousands_of_letters(spark):
+    # Made-up texts: random letters of two large scripts.
+    def invented(first, seed):
+        return "".join(map(chr, first + np.random.default_rng(seed).zipf(1.3, 300) % 3000))
+
+    scripts = {"han": 0x4E00, "hangul": 0xAC00}
+    labelled = spark.createDataFrame([(invented(s, i), k) for k, s in scripts.items() for i in range(20)], "t string, l string")
+    model = languages.learn_languages(labelled, "t", "l")
+    rows = [(100 * (k == "han") + i, invented(s, 50 + i)) for k, s in scripts.items() for i in range(10)]
+    got = languages.identify(spark.createDataFrame(rows, "i long, t string"), "i", "t", model).collect()
+    assert len(got) == 20 and all(r.language == ("han" if r.id >= 100 else "hangul") for r in got)
+
+
 def test_sampled_pieces_decode_to_the_text(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
