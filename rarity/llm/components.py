@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     state = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        pairs = _relink(both, larger=True)
+        pairs = _relink(both, larger=True).checkpoint()
         pairs = _relink(pairs, larger=False).checkpoint()
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
