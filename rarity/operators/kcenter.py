@@ -5,38 +5,36 @@ id), then repeatedly adds the point whose squared distance to its nearest chosen
 center is largest, ties to the first in that order, and stops after k centers or
 when that distance is 0 (coincident points are never chosen twice).
 
-Farthest-first is sequential in its k steps.  Two execution paths give the same
-result:
-
-* groups whose size is below a checked bound run a vectorised numpy kernel in
-  ``applyInPandas``, one pass over the data and O(n*k) work per group;
-* larger groups run distributed: each step is one aggregation over the persisted
-  points of every such group at once, with the (few) centers chosen so far
-  broadcast as a literal table, so no group is ever held by one task.
+Every point carries the squared distance to its nearest center so far.  A pass
+shortlists the farthest points of each key, at most ``SHORTLIST_ROWS`` of them, and
+chooses centers among these for as long as the best is farther out than every point
+left off the list; distances only shrink, so no other point can come first.  Then the
+new centers update all distances.  Keys that fit the list whole need one pass, others
+at most one for each center, and no task ever holds more than a shortlist.
 
 A coreset runs farthest-first inside each of ``groups`` groups of a key
 (group = id mod groups) and keeps the union, at most k*groups points per key.
-Farthest-first over the coreset gives the centers; that input is bounded by
-k*groups, so it always takes the in-memory path.
+Farthest-first over the coreset gives the centers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarity.functions.numeric import squared_distance
 from rarity.operators.joins import join_small
 from rarity.operators.params import param
+from rarity.session import materialize
 
-# Largest group (rows) handed to one Python worker: 3 doubles/longs per row.
-IN_MEMORY_GROUP_ROWS = 2_000_000
+# Most points of a key among which one task chooses centers at a time.
+SHORTLIST_ROWS = 200_000
 
 
 def _output_schema(points: DataFrame, keys: Sequence[str], order_cols: Sequence[str], x: str, y: str) -> T.StructType:
@@ -50,84 +48,55 @@ def _output_schema(points: DataFrame, keys: Sequence[str], order_cols: Sequence[
     return T.StructType(fields)
 
 
-def _fft_kernel(keys, order_cols, x, y, k_col, k_value, out_cols):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame(columns=out_cols)
-        pdf = pdf.sort_values(list(order_cols), kind="mergesort").reset_index(drop=True)
-        k = int(pdf[k_col].iloc[0]) if k_col else int(k_value)
-        xs = pdf[x].to_numpy(dtype=np.float64)
-        ys = pdf[y].to_numpy(dtype=np.float64)
-        nearest = np.full(len(pdf), np.inf)
-        chosen = [0]
-        idx = 0
-        for _ in range(1, k):
-            dx = xs - xs[idx]
-            dy = ys - ys[idx]
-            np.minimum(nearest, dx * dx + dy * dy, out=nearest)
-            idx = int(np.argmax(nearest))
-            if not nearest[idx] > 0.0:
+def _choose(order: Sequence[str], x: str, y: str, out_cols: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Chooses centers from the shortlist of one key while they beat every point left off it (``_rest``)."""
+
+    def run(points: pd.DataFrame) -> pd.DataFrame:
+        points = points.sort_values(list(order), kind="mergesort", ignore_index=True)
+        wanted, found, rest, more = points.loc[0, ["_k", "_found", "_rest", "_more"]]
+        xs, ys, far = (points[c].to_numpy(dtype=np.float64) for c in (x, y, "_far"))
+        chosen = []
+        while found + len(chosen) < wanted:
+            best = int(np.argmax(far))
+            if not far[best] > rest:
                 break
-            chosen.append(idx)
-        out = pdf.iloc[chosen].copy()
-        out["rank"] = np.arange(1, len(chosen) + 1, dtype=np.int32)
-        return out[out_cols]
+            chosen.append(best)
+            dx, dy = xs - xs[best], ys - ys[best]
+            far = np.minimum(far, dx * dx + dy * dy)
+        ranks = np.arange(found + 1, found + len(chosen) + 1, dtype=np.int32)
+        return points.iloc[chosen].assign(rank=ranks, _open=bool(more) and found + len(chosen) < wanted)[out_cols]
 
     return run
 
 
-def _fft_in_memory(points, keys, k, order_cols, x, y, schema):
-    k_col = k if isinstance(k, str) else None
-    cols = list(dict.fromkeys([*keys, *order_cols, x, y] + ([k_col] if k_col else [])))
-    kernel = _fft_kernel(list(keys), list(order_cols), x, y, k_col, None if k_col else k, schema.fieldNames())
-    return points.select(*cols).groupBy(*keys).applyInPandas(kernel, schema)
-
-
-def _fft_distributed(points, keys, k, order_cols, x, y, schema, limits):
-    """Farthest-first over large groups: one aggregation per step, centers broadcast."""
-    spark = points.sparkSession
-    extra = [c for c in order_cols if c not in keys and c not in (x, y)]
-    cols = list(dict.fromkeys([*keys, *order_cols, x, y]))
-    pts = points.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        first = pts.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in order_cols], F.col(x), F.col(y))).alias("c"))
-        chosen: dict[tuple, list[tuple]] = {}
-        for row in first.collect():
-            key = tuple(row[c] for c in keys)
-            c = row["c"]
-            chosen[key] = [tuple(c[f] for f in [*extra, x, y])]
-        key_fields = [f for f in schema.fields if f.name in keys]
-        arr_type = T.ArrayType(T.StructType([T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType())]))
-        centers_schema = T.StructType([*key_fields, T.StructField("cs", arr_type)])
-        active = {key for key in chosen if limits[key] > 1}
-        while active:
-            rows = [(*key, [(v[-2], v[-1]) for v in chosen[key]]) for key in sorted(active, key=repr)]
-            cdf = spark.createDataFrame(rows, centers_schema)
-            nearest = F.aggregate(
-                "cs",
-                F.lit(float("inf")),
-                lambda acc, c: F.least(acc, squared_distance(F.col(x), F.col(y), c["cx"], c["cy"])),
-            )
-            best = (
-                pts.join(F.broadcast(cdf), list(keys))
-                .withColumn("_nd", -nearest)
-                .groupBy(*keys)
-                .agg(F.min(F.struct("_nd", *[F.col(c) for c in order_cols], F.col(x), F.col(y))).alias("c"))
-                .collect()
-            )
-            for row in best:
-                key = tuple(row[c] for c in keys)
-                c = row["c"]
-                if not -c["_nd"] > 0.0:
-                    active.discard(key)
-                    continue
-                chosen[key].append(tuple(c[f] for f in [*extra, x, y]))
-                if len(chosen[key]) >= limits[key]:
-                    active.discard(key)
-        out = [(*key, rank, *vals) for key, vs in chosen.items() for rank, vals in enumerate(vs, start=1)]
-        return spark.createDataFrame(out, schema)
-    finally:
-        pts.unpersist()
+def _shortlist(rows: DataFrame, own: Sequence[str], max_rows: int) -> DataFrame:
+    """The farthest points of each key, with ``_rest`` (largest distance left off) and ``_more`` (are any left off?).
+
+    Points are counted by the magnitude of their distance, and whole magnitudes are
+    listed from the top.  If the top one alone is too large, the list is the next center.
+    """
+    level = F.rint(F.log2("_far") * 8)
+    carried = [*own, "_k", "_found"]
+    levels = rows.groupBy("_key", level.alias("_level")).agg(
+        F.count("*").alias("_n"), F.max("_far").alias("_top"),
+        F.min(F.struct((-F.col("_far")).alias("_near"), *carried)).alias("_next"),
+    )
+    from_top = Window.partitionBy("_key").orderBy(F.desc("_level")).rowsBetween(Window.unboundedPreceding, 0)
+    fits = F.col("_sum") <= max_rows
+    limits = materialize(
+        levels.withColumn("_sum", F.sum("_n").over(from_top)).groupBy("_key").agg(
+            F.min(F.when(fits, F.col("_level"))).alias("_from"),
+            F.coalesce(F.max(F.when(~fits, F.col("_top"))), F.lit(0.0)).alias("_rest"),
+            F.min("_next").alias("_next"),
+        )
+    )
+    listed = join_small(rows, limits.where("_from IS NOT NULL").drop("_next"), ["_key"]).where(level >= F.col("_from"))
+    crowded = limits.where("_from IS NULL").select("_key", "_next.*").withColumns(
+        {"_far": -F.col("_near"), "_rest": F.lit(0.0), "_more": F.lit(True)}
+    )
+    listed = listed.withColumn("_more", F.col("_rest") > 0)
+    cols = ["_key.*", *carried, "_far", "_rest", "_more"]
+    return listed.select(*cols).unionByName(crowded.select(*cols))
 
 
 def farthest_first(
@@ -137,32 +106,46 @@ def farthest_first(
     order_cols: Sequence[str],
     x: str = "x",
     y: str = "y",
-    max_group_rows: int = IN_MEMORY_GROUP_ROWS,
+    max_group_rows: int = SHORTLIST_ROWS,
 ) -> DataFrame:
     """Farthest-first centers per key: keys, rank (from 1), the order columns, x, y.
 
-    ``k`` is an int or the name of a column constant per key.  Group sizes are
-    counted first (one small aggregate per key); groups above ``max_group_rows``
-    take the distributed path.
+    ``k`` is a number from 1 or the name of a column constant per key.  One task
+    chooses among at most ``max_group_rows`` points of a key at a time; the result
+    does not depend on it.  The centers are computed when this is called.
     """
+    if not isinstance(k, str) and k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
     if not keys:
         one = points.withColumn("_one", F.lit(1))
         return farthest_first(one, ["_one"], k, order_cols, x, y, max_group_rows).drop("_one")
     schema = _output_schema(points, keys, order_cols, x, y)
-    k_expr = param(k) if isinstance(k, str) else F.lit(int(k))
-    sizes = points.groupBy(*keys).agg(F.count("*").alias("_n"), F.max(k_expr).alias("_k")).collect()
-    big = [r for r in sizes if r["_n"] > max_group_rows]
-    if not big:
-        return _fft_in_memory(points, keys, k, order_cols, x, y, schema)
-    key_fields = [f for f in schema.fields if f.name in keys]
-    big_keys = points.sparkSession.createDataFrame([tuple(r[c] for c in keys) for r in big], T.StructType(key_fields))
-    limits = {tuple(r[c] for c in keys): int(r["_k"]) for r in big}
-    large = points.join(F.broadcast(big_keys), list(keys), "left_semi")
-    small = points.join(F.broadcast(big_keys), list(keys), "left_anti")
-    done = _fft_distributed(large, keys, k, order_cols, x, y, schema, limits)
-    if len(big) == len(sizes):
-        return done
-    return _fft_in_memory(small, keys, k, order_cols, x, y, schema).unionByName(done)
+    order = [c for c in order_cols if c not in keys]
+    own = list(dict.fromkeys([*order, x, y]))
+    # Structs of keys are equal also where a key is null.
+    rows = points.select(
+        F.struct(*keys).alias("_key"), *own, param(k).cast("int").alias("_k"), F.lit(0).alias("_found"),
+        F.lit(float("inf")).alias("_far"),
+    )
+    with_open = T.StructType([*schema.fields, T.StructField("_open", T.BooleanType())])
+    choose = _choose(order, x, y, with_open.fieldNames())
+    passes = []
+    while True:
+        chosen = materialize(_shortlist(rows, own, max_group_rows).groupBy(*keys).applyInPandas(choose, with_open))
+        passes.append(chosen.drop("_open"))
+        unfinished = chosen.where("_open")
+        if unfinished.isEmpty():
+            return reduce(DataFrame.unionByName, passes)
+        new = unfinished.groupBy(F.struct(*keys).alias("_key")).agg(
+            F.max("rank").alias("_found"), F.collect_list(F.struct(F.col(x).alias("cx"), F.col(y).alias("cy"))).alias("_new")
+        )
+        nearest = F.array_min(F.transform("_new", lambda c: squared_distance(F.col(x), F.col(y), c["cx"], c["cy"])))
+        rows = materialize(
+            join_small(rows.drop("_found"), new, ["_key"])
+            .withColumn("_far", F.least("_far", nearest)).drop("_new")
+            # A point where a center stands is never chosen.
+            .where("_far > 0")
+        )
 
 
 def with_groups(points: DataFrame, id_col: str, groups) -> DataFrame:
@@ -172,7 +155,7 @@ def with_groups(points: DataFrame, id_col: str, groups) -> DataFrame:
 
 def kcenter_coreset(
     points: DataFrame, keys: Sequence[str], k, groups, id_col: str, order_cols: Sequence[str] | None = None,
-    max_group_rows: int = IN_MEMORY_GROUP_ROWS,
+    max_group_rows: int = SHORTLIST_ROWS,
 ) -> DataFrame:
     """keys, grp, rank, order columns, x, y: farthest-first inside every (key, grp)."""
     order = list(order_cols or [id_col])
@@ -181,7 +164,7 @@ def kcenter_coreset(
 
 def kcenter_centers(
     points: DataFrame, keys: Sequence[str], k, groups, id_col: str, order_cols: Sequence[str] | None = None,
-    max_group_rows: int = IN_MEMORY_GROUP_ROWS,
+    max_group_rows: int = SHORTLIST_ROWS,
 ) -> DataFrame:
     """keys, rank, order columns, x, y: farthest-first over the coreset of each key."""
     order = list(order_cols or [id_col])

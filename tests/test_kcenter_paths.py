@@ -1,4 +1,4 @@
-"""Farthest-first: the in-memory and the distributed paths agree with a sequential model."""
+"""Farthest-first: shortlists of any size give what a sequential model gives."""
 
 import random
 
@@ -40,6 +40,23 @@ def test_paths_agree_with_model(clouds, k):
         assert got == want
 
 
+def test_short_lists_give_several_centers_a_pass(spark, clouds):
+    df, rows = clouds
+    # Null is a key like any other, and 200 copies of one far point fit no list.
+    rows = [(p, None if s == 3 else s, x, y) for p, s, x, y in rows] + [(10**7 + i, None, 9000.0, 9000.0) for i in range(200)]
+    df = spark.createDataFrame(rows, df.schema)
+    got = kcenter.farthest_first(df, ["set_id"], 9, ["point_id"], max_group_rows=60).collect()
+    for set_id in (1, 2, None):
+        want = brute.farthest_first([(p, x, y) for p, s, x, y in rows if s == set_id], 9)
+        mine = sorted((r["rank"], r["point_id"]) for r in got if r["set_id"] == set_id)
+        assert mine == list(enumerate(want, 1))
+
+
+def test_no_centers_wanted_is_an_error(clouds):
+    with pytest.raises(ValueError):
+        kcenter.farthest_first(clouds[0], ["set_id"], 0, ["point_id"])
+
+
 def test_one_group_coreset_is_plain_farthest_first(clouds):
     df, _ = clouds
     plain = kcenter.farthest_first(df, ["set_id"], 6, ["point_id"]).select("set_id", "rank", "point_id")
