@@ -18,12 +18,15 @@ truly frequent when ``freq >= phi * n``; the sticky cut-off is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rarity.functions.hashing import TWO_POW_52, seeded_uniform
+from rarity.functions.hashing import TWO_POW_52, seeded_coins, seeded_uniform
 from rarity.operators.params import param
 from rarity.session import materialize
 
@@ -292,19 +295,27 @@ def reservoir_inclusion(pre: DataFrame, keys: Sequence[str], seeds: int) -> Data
 
     Returns keys, pos, hits and ``expected``, seeds * min(s, n) / n.  Each row of the prefix tries the
     coins of all seeds where it lies and passes on only the seeds that admit it, about s * ln(n / s) rows per
-    seed; the last one of each slot is then found with one aggregation.  The coin
-    u <= s / (pos + 1) is compared as text: u is a 13-digit hexadecimal number over 2**52.
+    seed; the last one of each slot is then found with one aggregation.  The coins of a seed are drawn
+    for thousands of rows at once, as whole numbers over 2**52.
     """
     gk = _gk(keys)
     s = reservoir_slots()
     bound = F.floor(F.least(s / (F.col("pos") + 1), F.lit(1.0)) * F.lit(TWO_POW_52)).cast("long")
-    # '~' sorts after every digit, so digests that start with the bound itself pass as well.
-    limit = F.concat(F.lpad(F.lower(F.hex(bound)), 13, "0"), F.lit("~"))
-    coin = F.concat(F.lit(":admit:"), F.col("seq").cast("string"))
-    every = F.array(*[F.lit(str(seed)) for seed in range(1, seeds + 1)])
-    tried = pre.where(F.col("pos") >= s).withColumns({"_limit": limit, "_coin": coin}).withColumn(
-        "_seed", F.explode(F.filter(every, lambda seed: F.md5(F.concat(seed, F.col("_coin"))) <= F.col("_limit")))
-    )
+
+    def admitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            limit = batch.column("_limit").to_numpy()
+            kept, by = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+            for seed, rows, coins in seeded_coins(seeds, "admit", batch.column("seq").to_numpy()):
+                kept.append(rows[coins <= limit[rows]])
+                by.append(np.full(len(kept[-1]), seed))
+            yield batch.take(pa.array(np.concatenate(kept))).append_column("_seed", pa.array(np.concatenate(by)))
+
+    late = pre.where(F.col("pos") >= s).select(*gk, "seq", "pos", bound.alias("_limit"))
+    # Every row costs all seeds' coins, so the rows are dealt evenly to all cores.
+    late = late.repartition(4 * pre.sparkSession.sparkContext.defaultParallelism)
+    tried = late.mapInArrow(admitted, T.StructType([*late.schema.fields, T.StructField("_seed", T.LongType())]))
+    every = F.sequence(F.lit(1).cast("long"), F.lit(seeds).cast("long"))
     slot = F.floor(seeded_uniform(F.col("_seed"), "slot", F.col("seq")) * s.cast("double")).cast("long")
     first = pre.where(F.col("pos") < s).withColumn("_seed", F.explode(every)).withColumn("_slot", F.col("pos"))
     last = (
