@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +30,22 @@ def deal_cells(rows: DataFrame, key: Column, row_id: str, blocks: Column) -> Dat
     )
 
 
-def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each cell as one batch, from sorted input."""
+def cells(batches: Iterator[pa.RecordBatch], key: Sequence[str] = CELL) -> Iterator[pa.RecordBatch]:
+    """The rows of each cell (or of each value of another ``key``) as one batch, from sorted input."""
     waiting: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = np.stack([batch.column(c).to_numpy() for c in CELL])
+        keys = np.stack([batch.column(c).to_numpy() for c in key])
         starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
         for start, stop in zip(starts, starts[1:]):
-            key = tuple(keys[:, start])
-            if waiting and key != last:
+            now = tuple(keys[:, start])
+            if waiting and now != last:
                 yield _joined(waiting)
                 waiting = []
             waiting.append(batch.slice(start, stop - start))
-            last = key
+            last = now
     if waiting:
         yield _joined(waiting)
 

@@ -17,11 +17,14 @@ from rarity.session import shared_dir
 # A cell of the join holds at most two blocks of about so many texts and bytes.
 BLOCK_TEXTS = 2048
 BLOCK_BYTES = 8_000_000
-# One part in so many is added to a set's parts, and as many of the smallest are left out.
-SPARE_PARTS = 2
+# How often n-grams occur is counted in buckets of about so many.
+BUCKET_GRAMS = 1_000_000
 LEAF = 32
 FANOUT = 4
 SIGNATURE_WORDS = 32  # 64-bit words in a token bitmap
+# Packed n-grams on their way to where they are counted (see ``_deal_grams``), and back.
+DEALT = {"bucket": "int", "portion": "long", "grams": "binary", "owners": "binary", "ids": "binary", "sizes": "binary"}
+COUNTED = DEALT | {"times": "binary"}
 
 
 def shingle_sets(text: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,47 +50,25 @@ def shingle_sets(text: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.nda
     return value[new], np.bincount(owner[new], minlength=len(counts))
 
 
-def size_classes(percent: int, largest: int) -> np.ndarray:
-    """Last sizes of the classes: a linked partner's size lies in the same class or the next one."""
-    bounds = [0]
-    while bounds[-1] < largest:
-        bounds.append((bounds[-1] + 1) * 100 // percent)
-    return np.array([*bounds, (bounds[-1] + 1) * 100 // percent])
+def meeting_keys(
+    shingles: np.ndarray, sizes: np.ndarray, percent: int, times: np.ndarray | None = None, unique: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams such that two linked texts share at least one, and how many each text has.
 
+    ``times`` says how often each n-gram occurs in all texts; ``unique``, how many more n-grams each text has
+    that occur nowhere else, and so need not be given.
 
-def meeting_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys such that two linked texts share at least one, and how many each text has.
-
-    Sets of two neighbouring size classes that are similar enough differ in at most
-    d elements.  Dealt into d + 1 + s parts by hash, they agree in s + 1 parts entirely,
-    and a part's content is its key.  Parts with few elements or none say little, as many
-    unrelated texts agree in them, so each text leaves out its s smallest parts (ties go by
-    key).  The largest part that two texts agree in has s agreed parts below it in both, so
-    neither leaves it out.
+    Two linked texts share at least ``percent`` of the n-grams of either.  So if each keeps its n-grams in one
+    order that holds for all texts, up to the first that leaves fewer than that share, they meet in one of these.
+    The rarest n-grams come first: few unrelated texts share them, while common phrases are hardly ever kept.
     """
-    bounds = size_classes(percent, int(sizes.max(initial=0)))
-    size_class = np.searchsorted(bounds, sizes)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    element = mix(shingles ^ BASE)
-    keys, owners = [], []
-    for lower in (size_class, size_class - 1):
-        changes = 2 * bounds[np.minimum(lower + 1, len(bounds) - 1)] * (100 - percent) // (100 + percent)
-        spare = changes // SPARE_PARTS
-        parts = np.where((sizes > 0) & (lower > 0), changes + 1 + spare, 0)
-        used = parts[owner] > 0
-        first = np.cumsum(parts) - parts
-        content = np.zeros(parts.sum(), dtype=np.uint64)
-        part = first[owner[used]] + (shingles[used] % np.maximum(parts[owner[used]], 1).astype(np.uint64)).astype(np.int64)
-        np.add.at(content, part, element[used])
-        text = np.repeat(np.arange(len(sizes)), parts)
-        number = np.arange(len(content)) - first[text]
-        key = mix(content ^ mix((lower[text] * 2**32 + number).astype(np.uint64)))
-        order = np.lexsort((key, np.bincount(part, minlength=len(content)), text))
-        sent = order[number >= spare[text]]
-        keys.append(key[sent])
-        owners.append(text[sent])
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
-    return keys[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sizes))
+    order = np.lexsort((shingles, owner) if times is None else (shingles, times, owner))
+    before = np.zeros(len(sizes), dtype=np.int64) if unique is None else unique
+    totals = sizes + before
+    place = np.arange(len(shingles)) + np.repeat(before - np.cumsum(sizes) + sizes, sizes)
+    sent = order[place <= (totals - (totals * percent + 99) // 100)[owner]]
+    return shingles[sent], np.bincount(owner[sent], minlength=len(sizes))
 
 
 def _describe(words: int):
@@ -109,7 +90,71 @@ def _describe(words: int):
     return describe
 
 
-def _meet(words: int, percent: int):
+def _deal_grams(words: int, buckets: int):
+    """The n-grams of each portion of texts, a row for each bucket that they fall into.
+
+    ``grams`` holds the lower halves of their hashes and ``owners`` the texts' places in the portion.  One more
+    row per portion has the texts' ``ids`` and the ``sizes`` of their sets.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = 0
+        for batch in batches:
+            for rows, text, ends in portions(batch, 1):
+                shingles, sizes = shingle_sets(text, ends, words)
+                portion = (rows.column(2)[0].as_py() << 32) + number
+                number += 1
+                bucket = ((shingles >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                found, start = np.unique(bucket[order], return_index=True)
+                owner = np.repeat(np.arange(len(sizes), dtype=_place_type(len(sizes))), sizes)[order]
+                grams = shingles[order].astype(np.uint32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([*found, portion % buckets], pa.int32()), pa.array([portion] * (len(found) + 1)),
+                    _packed([*np.split(grams, start[1:])[: len(found)], None]),
+                    _packed([*np.split(owner, start[1:])[: len(found)], None]),
+                    _packed([None] * len(found) + [rows.column(0).to_numpy()]), _packed([None] * len(found) + [sizes]),
+                ], list(DEALT))
+
+    return deal
+
+
+def _schema(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def _place_type(texts: int) -> str:
+    return "u2" if texts <= 2**16 else "u4"
+
+
+def _packed(arrays: list[np.ndarray | None]) -> pa.Array:
+    return pa.array([None if a is None else a.tobytes() for a in arrays], pa.binary())
+
+
+def _unpacked(column: pa.Array, kind: str) -> list[np.ndarray]:
+    """The arrays of the rows that have one."""
+    return [np.frombuffer(value.as_buffer(), dtype=kind) for value in column.drop_null()]
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leaves only n-grams that occur more than once, and adds how often they do (``times``)."""
+    for cell in cells(batches, ["bucket"]):
+        at = pa.array(np.flatnonzero(cell.column("grams").is_valid()))
+        grams = _unpacked(cell.column("grams"), "u4")
+        if grams:
+            _, same, times = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+            times = np.split(times[same].astype(np.uint32), np.cumsum([len(g) for g in grams])[:-1])
+            owners = [np.frombuffer(o.as_buffer(), dtype=f"u{len(o.as_buffer()) // len(g)}") for o, g in zip(cell.column("owners").drop_null(), grams)]
+            again = [t > 1 for t in times]
+            columns = [_packed([v[a] for v, a in zip(values, again)]) for values in (grams, owners, times)]
+            kept = cell.take(at)
+            none = pa.nulls(len(grams), pa.binary())
+            yield pa.RecordBatch.from_arrays([kept.column("bucket"), kept.column("portion"), *columns[:2], none, none, columns[2]], list(COUNTED))
+        texts = cell.filter(cell.column("ids").is_valid())
+        yield pa.RecordBatch.from_arrays([*texts.columns, pa.nulls(len(texts), pa.binary())], list(COUNTED))
+
+
+def _meet(percent: int):
     """Each meeting key of a portion of texts once, with the smallest id that has it.
 
     The portion's other texts with the key are linked to that id at once (``first``,
@@ -117,26 +162,50 @@ def _meet(words: int, percent: int):
     """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, text, ends in portions(batch, 1):
-                keys, counts = meeting_keys(*shingle_sets(text, ends, words), percent)
-                owner = np.repeat(rows.column(0).to_numpy(), counts)
-                order = np.lexsort((owner, keys))
-                keys, owner = keys[order].view(np.int64), owner[order]
-                new = np.ones(len(keys), dtype=bool)
-                new[1:] = keys[1:] != keys[:-1]
-                smallest = owner[new][np.cumsum(new) - 1]
-                other = owner != smallest
-                links = np.unique(np.stack((owner[other], smallest[other])), axis=1)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate((keys[new], mix(links[0].view(np.uint64)).view(np.int64)))),
-                    pa.array(np.concatenate((owner[new], links[0]))),
-                    pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(links[1])]),
-                ], ["key", "id", "first"])
+        for cell in cells(batches, ["portion"]):
+            ids, sizes = _unpacked(cell.column("ids"), "i8")[0], _unpacked(cell.column("sizes"), "i8")[0]
+            dealt = cell.filter(cell.column("grams").is_valid())
+            if not len(dealt):
+                continue
+            grams = _unpacked(dealt.column("grams"), "u4")
+            bucket = np.repeat(dealt.column("bucket").to_numpy().astype(np.uint64), [len(g) for g in grams])
+            owner = np.concatenate(_unpacked(dealt.column("owners"), _place_type(len(ids))))
+            order = np.argsort(owner, kind="stable")
+            known = np.bincount(owner, minlength=len(ids))
+            shingles = (bucket << np.uint64(32) | np.concatenate(grams))[order]
+            times = np.concatenate(_unpacked(dealt.column("times"), "u4"))[order]
+            keys, counts = meeting_keys(shingles, known, percent, times, sizes - known)
+            owner = np.repeat(ids, counts)
+            order = np.lexsort((owner, keys))
+            keys, owner = keys[order].view(np.int64), owner[order]
+            new = np.ones(len(keys), dtype=bool)
+            new[1:] = keys[1:] != keys[:-1]
+            smallest = owner[new][np.cumsum(new) - 1]
+            other = owner != smallest
+            links = np.unique(np.stack((owner[other], smallest[other])), axis=1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate((keys[new], mix(links[0].view(np.uint64)).view(np.int64)))),
+                pa.array(np.concatenate((owner[new], links[0]))),
+                pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(links[1])]),
+            ], ["key", "id", "first"])
 
     return meet
 
 
+def meetings(texts: DataFrame, words: int, percent: int, grams: int) -> DataFrame:
+    """``key`` and ``id`` of texts that may be linked because they share the key, or ``id`` and ``first`` directly.
+
+    ``texts`` has id and text, and ``grams`` n-grams in all.  These are moved to where their occurrences are
+    counted, in packed rows, and those that occur more than once back to their texts.
+    """
+    dealt = texts.select("id", "text", F.spark_partition_id().cast("long").alias("task")).mapInArrow(
+        _deal_grams(words, max(1, -(-grams // BUCKET_GRAMS))), _schema(DEALT)
+    )
+    counted = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_count_grams, _schema(COUNTED))
+    back = counted.repartition("portion").sortWithinPartitions("portion")
+    return back.mapInArrow(_meet(percent), "key long, id long, first long")
+
+
 class SignatureTree:
     """Texts in leaves of ``LEAF``; every node knows which token bits all and any of its texts have, and their sizes."""
 
@@ -268,7 +337,7 @@ def similar_groups(documents: DataFrame, id_col: str, text_col: str, words: int
     set) and ``component`` (smallest id reachable by links, its own included).
 
     Texts with equal sets are handled as one.  The rest is dealt into neighbourhoods
-    by keys that linked texts must share (``meeting_keys``); each neighbourhood is
+    by rare n-grams, of which linked texts must share one (``meeting_keys``); each neighbourhood is
     joined by signature trees, in blocks of bounded size.  Only texts of
     neighbourhoods with two or more members are compared.  Null, empty and blank texts
     have no n-grams and link with nothing; rows with the same id count as one
@@ -287,7 +356,8 @@ def similar_groups(documents: DataFrame, id_col: str, text_col: str, words: int
     known = full.select("id", "bytes", key).join(equal.hint("merge"), "set").select("id", "bytes", "same_as").checkpoint()
     copies = known.where("id <> same_as").select("id", F.col("same_as").alias("first"))
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    met = source.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(_meet(words, percent), "key long, id long, first long")
+    grams = full.agg(F.sum("n_shingles")).first()[0] or 0
+    met = meetings(source.where("id IS NOT NULL AND text IS NOT NULL"), words, percent, grams)
     near = met.select("id", F.coalesce("first", F.min("id").over(earlier)).alias("first")).where("id <> first")
     places = connected_components(near.unionByName(copies), "id", "first")
     # One text of each equal set is compared for all.

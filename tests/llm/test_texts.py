@@ -281,3 +281,14 @@ def test_target_texts_do_not_speak_for_themselves(spark):
     weights = np.array([r.log_weight for r in resampling.with_priority(rows, "i", "t", ratio, 1).orderBy("i").collect()])
     fitted, unseen, other = np.median(weights[:100]), np.median(weights[100:200]), np.median(weights[200:])
     assert abs(fitted - unseen) < 0.05 * (unseen - other)
+
+
+def test_common_phrases_do_not_tie_unrelated_texts(spark):
+    """Texts that share a few stock phrases, but are not similar, are not brought together to be compared."""
+    rng = np.random.default_rng(8)
+    phrases = [_text(i, 12) for i in range(10)]
+    rows = [(i, " ".join([phrases[i % 10], *(f"w{n}" for n in rng.integers(0, 10**9, 40)), phrases[i * 7 % 9]])) for i in range(400)]
+    rows.append((400, rows[0][1] + " more"))
+    met = jaccard.meetings(spark.createDataFrame(rows, "id long, text string"), 5, 80, 24_000).collect()
+    texts_of = Counter(r.key for r in met)
+    assert {r.id for r in met if texts_of[r.key] > 1 or r.first is not None} | {r.first for r in met} - {None} == {0, 400}
