@@ -1,6 +1,7 @@
 """Exact balls against brute force on dense, gridded and boundary-heavy sets, and the grid laws."""
 
 import math
+import pathlib
 import random
 
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rarity.operators import grid, neighbors
+from rarity.session import shared_dir
 
 
 def brute_balls(rows, d):
@@ -79,3 +81,22 @@ def test_grid_bounds_exact_counts(spark, pts, d, m):
     assert got == balls
     sizes = grid.cell_counts(df, ["set_id"], d).groupBy("set_id").agg(F.sum("size").alias("n")).collect()
     assert sum(r["n"] for r in sizes) == len(rows)
+
+
+def test_balls_in_blocks_of_a_dense_tile(spark, monkeypatch):
+    """A tile that is dealt into blocks gives the same balls, also far from the origin."""
+    monkeypatch.setattr(neighbors, "TILE_LOCATIONS", 150)
+    monkeypatch.setattr(neighbors, "PAIRS", 1000)
+    rows = _dense_rows(4) + [(5000 + i, 3, 1e300 * (i % 2), -1e17 + 10 * i) for i in range(6)]
+    df = spark.createDataFrame(rows, "id long, set_id long, x double, y double")
+    got = {r["id"]: r["ball_size"] for r in neighbors.ball_sizes(df, ["set_id"], 5.0).collect()}
+    assert got == brute_balls(rows, 5.0)
+
+
+def test_balls_store_no_row_per_cell_around_a_point(spark):
+    folder = pathlib.Path(shared_dir(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    df = spark.createDataFrame(_dense_rows(5), "id long, set_id long, x double, y double").repartition(2)
+    before = stored()
+    assert neighbors.ball_sizes(df, ["set_id"], 3.0).count() == len(_dense_rows(5))
+    assert stored() - before < 200 * len(_dense_rows(5))
