@@ -39,7 +39,7 @@ def event_outlier_counts(spark: SparkSession, base: str) -> DataFrame:
 def event_exact_outliers(spark: SparkSession, base: str) -> DataFrame:
     """n_points, exact (10, 5)-outliers and the sum of all ball sizes (ordered close pairs)."""
     locs = materialize(neighbors.locations(_points(spark, base), KEYS))
-    balls = neighbors.location_balls(locs, locs, KEYS, D)
+    balls = neighbors.all_balls(locs, KEYS, D)
     return balls.agg(
         F.coalesce(F.sum("w"), F.lit(0)).alias("n_points"),
         F.coalesce(F.sum(F.when(F.col("ball") <= M, F.col("w"))), F.lit(0)).cast("long").alias("exact_outliers"),
