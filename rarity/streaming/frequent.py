@@ -6,6 +6,9 @@ its feed by one place.  The job keeps, per run, the exact item counts, the
 admitted reservoir rows and the sticky table, and updates them from the *tail*
 of each touched feed only:
 
+* positions only grow, so once a feed has all the items that its longest run asks
+  for, later lines past the last of these are logged but change nothing (``seen``
+  holds the number of items up to there, and that ``last`` seq);
 * the new items of a batch are its arrivals not seen before (a re-delivery is
   dropped); s* is the smallest new seq of a feed;
 * items before s* keep their positions; their number P0 is the feed's item
@@ -55,7 +58,7 @@ SCHEMAS = {
     "counts": _schema(*_PARAMS, ("item", _L), ("freq", _L)),
     "admitted": _schema(*_PARAMS, ("slot", _L), ("seq", _L), ("pos", _L), ("item", _L)),
     "sticky": _schema(*_PARAMS, ("item", _L), ("first_seq", _L), ("est_freq", _L)),
-    "seen": _schema(("feed_id", _L), ("items", _L)),
+    "seen": _schema(("feed_id", _L), ("items", _L), ("last", _L)),
 }
 GK = ["run_id", *fq.PARAMS]
 
@@ -98,64 +101,64 @@ def _read_state(spark, root: str, name: str, before: int) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def _tail(spark, log: str, batch_id: int, feeds: DataFrame) -> DataFrame:
+    """feed_id, seq, item and ``old`` of the batch's items and of the earlier ones at or after its first line of their feed.
+
+    Lines past the last item that a run can use are left out before anything is shuffled.
+    """
+    def useful(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(feeds.select("feed_id", "last")), "feed_id").where("last IS NULL OR seq <= last")
+
+    lines = useful(spark.read.parquet(batch_path(log, batch_id))).select("feed_id", "seq", "line", F.lit(False).alias("old"))
+    if batch_id > 0:
+        # Feeds count at their own pace, so each has its own first line.
+        lows = materialize(lines.groupBy("feed_id").agg(F.min("seq").alias("low")))
+        lowest = lows.agg(F.min("low")).first()[0]
+        earlier = spark.read.parquet(log).where((F.col("batch").cast("long") < batch_id) & (F.col("seq") >= F.lit(lowest)))
+        earlier = useful(earlier).join(F.broadcast(lows), "feed_id").where("seq >= low")
+        lines = lines.unionByName(earlier.select("feed_id", "seq", "line", F.lit(True).alias("old")))
+    known = F.min(F.when(F.col("old"), F.col("line")))
+    arrived = lines.groupBy("feed_id", "seq").agg(F.coalesce(known, F.min("line")).alias("line"), F.max("old").alias("old"))
+    return fsrc.classify_arrivals(arrived).where(F.col("reason").isNull()).select("feed_id", "seq", "item", "old")
+
+
 def update_state(spark, root: str, batch_id: int, runs: DataFrame) -> None:
     """Folds the lines of batch ``batch_id`` (already in the log) into the run state."""
-    log = f"{root}/log"
-    this = fsrc.classify_arrivals(fsrc.arrivals(spark.read.parquet(batch_path(log, batch_id)).drop("batch")))
-    lowest = this.agg(F.min("seq")).collect()[0][0]
-    prior_lines = (
-        spark.read.parquet(log).where((F.col("batch").cast("long") < batch_id) & (F.col("seq") >= F.lit(lowest)))
-        if lowest is not None and batch_id > 0
-        else None
+    most = runs.groupBy("feed_id").agg(F.max("n").alias("most"))
+    feeds = materialize(most.join(_read_state(spark, root, "seen", batch_id), "feed_id", "left"))
+    tail = materialize(_tail(spark, f"{root}/log", batch_id, feeds))
+    starts = tail.where("NOT old").groupBy("feed_id").agg(F.min("seq").alias("s_star"))
+    sizes = tail.join(F.broadcast(starts), "feed_id").where("seq >= s_star").groupBy("feed_id", "s_star").agg(
+        F.count("*").alias("k"), F.count_if("old").alias("k_old")
     )
-    if prior_lines is not None:
-        known = prior_lines.select("feed_id", "seq").distinct()
-        fresh = this.join(known, ["feed_id", "seq"], "left_anti")
-    else:
-        fresh = this
-    new_items = materialize(fresh.where(F.col("reason").isNull()).select("feed_id", "seq", "item"))
-    starts = new_items.groupBy("feed_id").agg(F.min("seq").alias("s_star"), F.count("*").alias("k_new"))
-    starts = materialize(starts)
-
-    seen_prev = _read_state(spark, root, "seen", batch_id)
-    seen_new = (
-        seen_prev.join(starts, "feed_id", "full")
-        .select("feed_id", (F.coalesce("items", F.lit(0)) + F.coalesce("k_new", F.lit(0))).alias("items"))
+    base = materialize(
+        feeds.select("feed_id", "most", F.coalesce("items", F.lit(0)).alias("items")).join(sizes, "feed_id")
+        .select("feed_id", "most", "s_star", "k", (F.col("items") - F.col("k_old")).alias("p0"))
     )
 
-    if prior_lines is not None:
-        prior = fsrc.classify_arrivals(fsrc.arrivals(prior_lines.drop("batch")))
-        old_tail = (
-            prior.where(F.col("reason").isNull())
-            .join(starts, "feed_id")
-            .where(F.col("seq") >= F.col("s_star"))
-            .select("feed_id", "seq", "item")
-        )
-    else:
-        old_tail = new_items.limit(0)
-    old_tail = materialize(old_tail)
-    old_count = old_tail.groupBy("feed_id").agg(F.count("*").alias("k_old"))
-    base = (
-        starts.join(seen_prev, "feed_id", "left")
-        .join(old_count, "feed_id", "left")
-        .select("feed_id", "s_star", (F.coalesce("items", F.lit(0)) - F.coalesce("k_old", F.lit(0))).alias("p0"))
-    )
+    def placed(items: DataFrame) -> DataFrame:
+        rows = items.join(F.broadcast(base), "feed_id").where("seq >= s_star")
+        numbered = number_by(rows, ["feed_id"], "seq", pos_col="rank").withColumn("pos", F.col("p0") + F.col("rank"))
+        return numbered.where("pos < most").select("feed_id", "seq", "pos", "item", "most")
 
-    def positioned(items: DataFrame) -> DataFrame:
-        numbered = number_by(items, ["feed_id"], "seq", pos_col="rank")
-        placed = numbered.join(base, "feed_id").withColumn("pos", F.col("p0") + F.col("rank"))
-        return join_small(placed, runs, ["feed_id"]).where(F.col("pos") < F.col("n"))
+    def per_run(items: DataFrame) -> DataFrame:
+        return join_small(items.drop("most"), runs, ["feed_id"]).where(F.col("pos") < F.col("n"))
 
-    old_pre = positioned(old_tail)
-    new_pre = positioned(old_tail.unionByName(new_items))
+    new_tail = materialize(placed(tail.drop("old")))
+    new_pre, old_pre = per_run(new_tail), per_run(placed(tail.where("old").drop("old")))
+    ends = new_tail.where("pos = most - 1").select("feed_id", F.col("seq").alias("end"))
+    seen_new = feeds.join(base.select("feed_id", (F.col("p0") + F.col("k")).alias("total")), "feed_id", "left").join(ends, "feed_id", "left").select(
+        "feed_id", F.least("most", F.coalesce("total", "items", F.lit(0))).alias("items"), F.coalesce("end", "last").alias("last")
+    )
     touched = join_small(base.select("feed_id", "s_star"), runs.select("run_id", "feed_id"), ["feed_id"]).select(
         "run_id", "s_star"
     )
 
     counts_prev = _read_state(spark, root, "counts", batch_id)
-    delta = (
+    delta = materialize(
         new_pre.groupBy(*GK, "item").agg(F.count("*").alias("d"))
         .unionByName(old_pre.groupBy(*GK, "item").agg((-F.count("*")).alias("d")))
+        .groupBy(*GK, "item").agg(F.sum("d").alias("d")).where("d <> 0")
     )
     counts = (
         counts_prev.select(*GK, "item", F.col("freq").alias("d"))
@@ -175,11 +178,10 @@ def update_state(spark, root: str, batch_id: int, runs: DataFrame) -> None:
 
     sticky_prev = _read_state(spark, root, "sticky", batch_id).join(touched, "run_id", "left")
     kept = sticky_prev.where(F.col("s_star").isNull() | (F.col("first_seq") < F.col("s_star"))).drop("s_star")
-    tail_delta = delta.groupBy(*GK, "item").agg(F.sum("d").alias("td"))
-    kept = kept.join(tail_delta, [*GK, "item"], "left").select(
-        *GK, "item", "first_seq", (F.col("est_freq") + F.coalesce("td", F.lit(0))).cast("long").alias("est_freq")
-    )
-    fresh_pre = new_pre.join(kept.select(*GK, "item"), [*GK, "item"], "left_anti")
+    kept = materialize(kept.join(delta, [*GK, "item"], "left").select(
+        *GK, "item", "first_seq", (F.col("est_freq") + F.coalesce("d", F.lit(0))).cast("long").alias("est_freq")
+    ))
+    fresh_pre = join_small(new_pre, kept.select(*GK, "item"), [*GK, "item"], "left_anti")
     redone = fq.sticky_counts(fresh_pre, KEYS).select(*GK, "item", "first_seq", "est_freq")
     sticky = kept.unionByName(redone)
 
@@ -194,7 +196,8 @@ def update_state(spark, root: str, batch_id: int, runs: DataFrame) -> None:
 
 def _new_errors(lines: DataFrame, quarantine: str, batch_id: int) -> DataFrame:
     """Malformed arrivals of a batch that no earlier batch has listed."""
-    errors = materialize(fsrc.feed_line_errors(lines))
+    malformed = fsrc.classify_arrivals(lines).where(F.col("reason").isNotNull()).select("feed_id", "seq").distinct()
+    errors = materialize(fsrc.feed_line_errors(join_small(lines, materialize(malformed), ["feed_id", "seq"], "left_semi")))
     low, high = errors.agg(F.min("seq"), F.max("seq")).first()
     if low is None or batch_id == 0:
         return errors
@@ -219,7 +222,8 @@ def start_frequent_stream(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("feed_id", "seq", "received_at", "line"), f"{root}/log", batch_id)
-        write_batch(_new_errors(batch, f"{root}/quarantine", batch_id), f"{root}/quarantine", batch_id)
+        lines = spark.read.parquet(batch_path(f"{root}/log", batch_id))
+        write_batch(_new_errors(lines, f"{root}/quarantine", batch_id), f"{root}/quarantine", batch_id)
         update_state(spark, root, batch_id, spark.createDataFrame(runs_rows, runs_schema))
         drop_old_versions(spark, f"{root}/state", list(SCHEMAS) + ["reservoir"], batch_id, written)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rarity.operators import grid
 from rarity.streaming.cells import start_cell_stream
-from rarity.streaming.frequent import run_state_tables, start_frequent_stream
-from rarity.streaming.storage import read_latest
+from rarity.streaming.frequent import _tail, run_state_tables, start_frequent_stream
+from rarity.streaming.storage import read_latest, write_batch
 
 
 def _stream(spark, folder, schema):
@@ -125,3 +125,17 @@ def test_frequent_stream_after_restart_with_a_very_late_line(spark, tmp_path):
     for name, df in want.items():
         got = read_latest(spark, os.path.join(root, "state", name), df.schema)
         assert sorted(got.select(*df.columns).collect()) == sorted(df.collect()), name
+
+
+def test_a_batch_takes_up_only_the_lines_that_can_change_a_run(spark, tmp_path):
+    """Feeds number their lines at their own pace, and runs need no more than their first n items."""
+    log, t0 = str(tmp_path / "log"), dt.datetime(2026, 3, 1)
+    # Made-up lines: feed 1 counts in thousands, feed 2 in ones; feed 3 already has all that its run needs.
+    first = [(f, s * step, t0, "7") for f, step in ((1, 1000), (2, 1), (3, 1)) for s in range(50)]
+    second = [(f, s * step, t0, "7") for f, step in ((1, 1000), (2, 1), (3, 1)) for s in range(48, 60)] + [(3, 4, t0, "7")]
+    for batch, rows in enumerate((first, second)):
+        write_batch(spark.createDataFrame(rows, LINE_SCHEMA), log, batch)
+    feeds = spark.createDataFrame([(1, None), (2, None), (3, 9)], "feed_id long, last long")
+    got = sorted((r.feed_id, r.seq, r.old) for r in _tail(spark, log, 1, feeds).collect())
+    recent = [(f, s * step, s < 50) for f, step in ((1, 1000), (2, 1)) for s in range(48, 60)]
+    assert got == recent + [(3, s, True) for s in range(4, 10)]
