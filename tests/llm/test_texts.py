@@ -171,6 +171,35 @@ def test_backoff_chances_add_up_to_one(spark):
     assert scores[3].n_tokens == 1 and scores[1].n_tokens == 9 and scores[1].score > scores[1].base_score
 
 
+def test_backoff_takes_little_room_and_scores_all_words_alike(spark, monkeypatch):
+    """Stored counts take a few bytes a word, and scores do not depend on which words have short keys."""
+    monkeypatch.setattr(backoff, "BLOCK_CHARS", 100_000)
+    rng = np.random.default_rng(12)
+    rows = [(i, " ".join(f"w{n}" for n in rng.zipf(1.3, 500) % 100_000)) for i in range(300)] + [(None, "w1 w2 new"), (7, "W1 w1")]
+    documents = spark.createDataFrame(rows, "i long, t string")
+    fitted = documents.where("i % 7 > 0")
+    model = backoff.train(fitted, "i", "t")
+    assert sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(model.folder) for f in files) < 8 * model.tokens
+    scores = {r.id: r for r in backoff.score(documents, "i", "t", model).collect()}
+    monkeypatch.setattr(backoff, "COMMON", 2)
+    other = {r.id: r for r in backoff.score(documents, "i", "t", backoff.train(fitted, "i", "t")).collect()}
+    assert len(scores) == 301 and scores.keys() == other.keys()
+    for key, row in scores.items():
+        assert np.allclose(row[1:], other[key][1:], rtol=1e-9)
+
+    # The same by counting word by word.
+    texts = {}
+    for i, text in rows:
+        texts.setdefault(i, []).append([*text.lower().split(), None])
+    seen = Counter(w for i, parts in texts.items() if i is not None and i % 7 for part in parts for w in part)
+    assert model.tokens == seen.total() and model.types == len(seen)
+    for i, parts in texts.items():
+        words = [w for part in parts for w in part]
+        base = sum(math.log10((seen[w] + 1) / (model.tokens + model.types + 1)) for w in words)
+        assert (scores[i].n_tokens, scores[i].n_known) == (len(words), sum(w in seen for w in words))
+        assert math.isclose(scores[i].base_score, base, rel_tol=1e-9)
+
+
 def test_suffix_automaton_reads_exactly_the_substrings():
     text = np.random.default_rng(3).integers(0, 3, 40)
     table = languages.suffix_automaton(text, 3)
