@@ -13,6 +13,9 @@ a small state beside the log of points:
 A batch compares its points with the alarms around them, and only its own few candidates
 with the logged points around these.  Each batch writes its own folders and builds on the
 batch before, so a batch that is replayed after a stop writes the same rows again.
+
+Both sides of every join grow with the stream, and their files are far smaller than their rows in
+memory, so the joins ask for a merge: a side that looks small enough to broadcast would pass through the driver.
 """
 
 from __future__ import annotations
@@ -53,7 +56,7 @@ def _around(points: DataFrame, reach: int) -> DataFrame:
 def _members(probes: DataFrame, points: DataFrame, d: float) -> DataFrame:
     """Members of each probe's ball among ``points``: the probe's columns, ``at`` and ``member``."""
     others = points.select(*CELL, F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("captured_at").alias("at"), F.col("point_id").alias("member"))
-    met = _around(probes, 3).join(others, CELL)
+    met = _around(probes, 3).join(others.hint("merge"), CELL)
     close = F.sqrt(squared_distance(F.col("x"), F.col("y"), F.col("qx"), F.col("qy"))) < F.lit(d)
     return met.where(close).drop("ci", "cj", "qx", "qy").withColumnsRenamed({"own_ci": "ci", "own_cj": "cj"})
 
@@ -66,11 +69,11 @@ def update_alarms(spark, root: str, batch_id: int, d: float, m: int) -> None:
     firsts = _state(spark, root, "firsts", batch_id + 1)
 
     # New points that are among the m first of their block.
-    fresh = firsts.join(new.select("point_id"), "point_id", "left_semi")
+    fresh = firsts.join(new.select("point_id").hint("merge"), "point_id", "left_semi")
     earlier = F.struct("at", "member") < F.struct(F.col("captured_at").alias("at"), F.col("point_id").alias("member"))
     seen = firsts.select(*CELL, F.col("captured_at").alias("at"), F.col("point_id").alias("member"))
-    behind = _around(fresh, 1).join(seen, CELL).where(earlier).groupBy("point_id").agg(F.count("*").alias("n")).where(F.col("n") >= m)
-    fresh = materialize(fresh.join(behind, "point_id", "left_anti").select(new.columns))
+    behind = _around(fresh, 1).join(seen.hint("merge"), CELL).where(earlier).groupBy("point_id").agg(F.count("*").alias("n")).where(F.col("n") >= m)
+    fresh = materialize(fresh.join(behind.hint("merge"), "point_id", "left_anti").select(new.columns))
     span = fresh.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("ci", "cj") for f in (F.min, F.max)]).first()
     if span["min_ci"] is not None:
         for c in ("ci", "cj"):  # reaches the Parquet scan
