@@ -139,3 +139,16 @@ def test_a_batch_takes_up_only_the_lines_that_can_change_a_run(spark, tmp_path):
     got = sorted((r.feed_id, r.seq, r.old) for r in _tail(spark, log, 1, feeds).collect())
     recent = [(f, s * step, s < 50) for f, step in ((1, 1000), (2, 1)) for s in range(48, 60)]
     assert got == recent + [(3, s, True) for s in range(4, 10)]
+
+
+def test_cell_stream_keeps_nothing_but_its_tables(spark, tmp_path):
+    """Batches build on the last cell table, without one state store for each partition that rewrites all cells."""
+    src, out, ckpt = (str(tmp_path / name) for name in ("in", "cells", "ckpt"))
+    for batch in range(3):
+        rows = [(100 * batch + i, 1, float(i % 7 * 5), 0.0) for i in range(50)]
+        spark.createDataFrame(rows, POINT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        start_cell_stream(_stream(spark, src, POINT_SCHEMA), out, ckpt, 10.0).awaitTermination()
+        cells = spark.read.parquet(f"{out}/batch={batch:012d}")
+        assert cells.agg({"size": "sum"}).first()[0] == 50 * (batch + 1)
+        assert cells.count() == cells.select("set_id", "i", "j").distinct().count()
+    assert not os.path.exists(f"{ckpt}/state")
